@@ -27,7 +27,7 @@ def clean_text(c, fold: bool = False) -> Column:
     """Trimmed text; with ``fold`` also lower-cased with line breaks as spaces."""
     c = _col(c)
     if fold:
-        c = F.lower(F.regexp_replace(c, r"[\r\n]+", " "))
+        c = F.lower(F.regexp_replace(c, r"\r\n|\r|\n", " "))
     return strip(c)
 
 

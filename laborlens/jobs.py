@@ -8,14 +8,24 @@ returned DataFrame starts from stored files rather than a long lineage.
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlens.config import new_run_dir, read_table
-from laborlens.plans import labor, wages
+from laborlens.config import model_dir, new_run_dir, read_table
+from laborlens.operators import model as ml
+from laborlens.operators.sampling import sample_fraction, sample_rows
+from laborlens.plans import analysis, indices, labor, modeling, persons, wages
 from laborlens.plans.integrate import INTEGRATED_COLUMNS, integrate
+from laborlens.sources import person_files as person_ingest
 from laborlens.sources.tables import read_csv, write_csv, write_parquet
 
+log = logging.getLogger("laborlens.jobs")
+
+UNEMPLOYMENT_MODEL = "unemployment_model"
+
 
 def _persist_parquet(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
@@ -95,3 +105,331 @@ def integrate_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integration with every state code allowed."""
     return _integrated_rows(spark, data_dir, all_states=True).select(*INTEGRATED_COLUMNS)
 
+# ---------------------------------------------------------------- cost and price indices
+
+def _cost_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indices.cost_index_long(read_table(spark, data_dir, "cost_index_rows"))
+
+
+def _wage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indices.wage_growth(_cost_long(spark, data_dir))
+
+
+def _inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indices.category_inflation(read_table(spark, data_dir, "price_index_rows"))
+
+
+def _macro(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indices.macro_indicators(_wage_growth(spark, data_dir), _inflation(spark, data_dir))
+
+
+def cost_index_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cost-index series reshaped to one row per period."""
+    return _cost_long(spark, data_dir)
+
+
+def series_year_end_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cost-index series' mean fourth-quarter value per year."""
+    return indices.year_end_values(_cost_long(spark, data_dir))
+
+
+def wage_growth_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly wage growth of the wage series, written as Parquet."""
+    return _persist_parquet(spark, _wage_growth(spark, data_dir), "wage_growth")
+
+
+def price_sheet_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header row and key columns located in each consumer-price workbook."""
+    return indices.price_layout(read_table(spark, data_dir, "price_index_rows"))
+
+
+def category_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance and annual inflation of the target categories, as CSV."""
+    df = _inflation(spark, data_dir)
+    path = new_run_dir(spark, "category_inflation")
+    write_csv(df, path)
+    return read_csv(spark, path, schema="year int, category string, "
+                    "relative_importance double, annual_inflation_pct double")
+
+
+def inflation_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category inflation with one column per target category."""
+    return indices.inflation_wide(_inflation(spark, data_dir))
+
+
+def macro_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wage growth, all-items inflation and real wage growth per year."""
+    return _persist_parquet(spark, _macro(spark, data_dir), "macro")
+
+
+# ---------------------------------------------------------------- persons
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "person_records")
+
+
+def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return persons.ingest(_records(spark, data_dir))
+
+
+def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return persons.clean(_loaded(spark, data_dir))
+
+
+def ingest_person_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All kept years' person rows, written as Parquet partitioned by year,
+    with the file report and coverage report written beside it."""
+    return person_ingest.ingest_to_table(
+        spark, _records(spark, data_dir), new_run_dir(spark, "persons"))["table"]
+
+
+def clean_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned person rows, written to their own folder."""
+    return person_ingest.clean_to_table(
+        spark, _loaded(spark, data_dir), new_run_dir(spark, "persons_clean"))["table"]
+
+
+def person_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column before and after cleaning."""
+    return persons.missing_counts(_loaded(spark, data_dir))
+
+
+def person_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of each numeric person column after cleaning."""
+    return persons.describe(_cleaned(spark, data_dir))
+
+
+def person_retention_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded and kept person rows per year."""
+    return persons.retention_by_year(_loaded(spark, data_dir))
+
+
+def person_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person files, rows and load status per year folder, plus a total."""
+    return persons.coverage_report(_records(spark, data_dir))
+
+
+def person_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct person input files with folder, name, year and rows."""
+    return persons.file_manifest(_records(spark, data_dir))
+
+
+def person_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wanted survey columns each person file lacks."""
+    return persons.file_rejects(_records(spark, data_dir))
+
+
+def subset_person_year(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+    """One survey year's chosen person columns as one header CSV of text."""
+    return person_ingest.subset_to_csv(
+        spark, _records(spark, data_dir), year, new_run_dir(spark, f"persons_{year}_subset"))["table"]
+
+
+def state_person_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State-year person features with approximate medians."""
+    return persons.state_profile(_cleaned(spark, data_dir), exact=False)
+
+
+def state_person_profile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State-year person features with exact lower medians."""
+    return persons.state_profile(_cleaned(spark, data_dir), exact=True)
+
+
+def person_wage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of age, wage and total income."""
+    return persons.quantiles(_cleaned(spark, data_dir))
+
+
+def sample_persons_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded 10% Bernoulli sample of cleaned persons."""
+    return sample_fraction(_cleaned(spark, data_dir), 0.1, 42)
+
+
+def decode_person_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned persons with state name and employment-status label."""
+    return analysis.decode_labels(_cleaned(spark, data_dir), read_table(spark, data_dir, "state_codes"))
+
+
+def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned persons per employment status."""
+    return analysis.status_counts(_cleaned(spark, data_dir))
+
+
+def state_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned persons per state name and status label."""
+    return analysis.state_status_counts(_cleaned(spark, data_dir),
+                                        read_table(spark, data_dir, "state_codes"))
+
+
+def age_histogram_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age distribution per employment status on 50 shared bins."""
+    return analysis.age_histogram_by_status(_cleaned(spark, data_dir))
+
+
+def age_box_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age box statistics per employment status."""
+    return analysis.age_box_by_status(_cleaned(spark, data_dir))
+
+
+# ---------------------------------------------------------------- wage analysis
+
+def wage_rate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear and rank correlation of state unemployment rate and median wage."""
+    return analysis.wage_rate_correlation(_integrated_rows(spark, data_dir))
+
+
+def wage_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson matrix of rate, median wage, mean wage and labor force."""
+    return analysis.wage_correlation_matrix(_integrated_rows(spark, data_dir))
+
+
+def rate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State unemployment rates over occupation rows in 30 bins."""
+    return analysis.rate_histogram(_integrated_rows(spark, data_dir))
+
+
+def rate_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel density of state unemployment rates on 200 points."""
+    return analysis.rate_density(_integrated_rows(spark, data_dir))
+
+
+def wage_rate_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median wage and unemployment-rate pairs for the scatter chart."""
+    return analysis.wage_rate_scatter(_integrated_rows(spark, data_dir))
+
+
+def major_group_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrated rows per major occupation group, ranked."""
+    return analysis.major_group_frequencies(_integrated_rows(spark, data_dir))
+
+
+def top_major_group_wage_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median-wage box statistics of the ten largest major groups."""
+    return analysis.top_major_group_wage_boxes(_integrated_rows(spark, data_dir))
+
+
+def wage_sample_rows(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
+    """Fifteen random cleaned wage rows for inspection."""
+    return sample_rows(_wage_rows(spark, data_dir).select(*wages.WAGE_COLUMNS), 15, seed)
+
+
+# ---------------------------------------------------------------- model
+
+def _joined_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    profile = persons.state_profile(_cleaned(spark, data_dir), exact=True)
+    return modeling.joined_features(_integrated_rows(spark, data_dir), _macro(spark, data_dir),
+                                    profile)
+
+
+def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled model input with ``row_id``, stored once per call."""
+    joined = _joined_features(spark, data_dir)
+    filled = ml.impute_medians(joined, modeling.IMPUTED_FEATURES)
+    modeling.report_join_counts(joined)
+    return _persist_parquet(spark, filled, "model_input")
+
+
+def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input: label, 20 filled numeric features and the categories."""
+    return _feature_rows(spark, data_dir).select(*modeling.FEATURE_TABLE_COLUMNS)
+
+
+def impute_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median used to fill each imputed feature and how many it filled."""
+    return ml.median_fills(_joined_features(spark, data_dir), modeling.IMPUTED_FEATURES)
+
+
+def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency-ordered indexes of the state and occupation categories."""
+    return ml.category_index(_feature_rows(spark, data_dir))
+
+
+def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model input with its assembled feature vector as an array."""
+    rows = _feature_rows(spark, data_dir)
+    assembled = ml.assemble_features(rows, modeling.FULL_FEATURES)
+    return ml.features_as_array(assembled.select("year", "state_fips", "occ_code", "label",
+                                                 "features"))
+
+
+def random_split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model row tagged train or test (80/20, seed 42)."""
+    return modeling.split(_feature_rows(spark, data_dir)).select(
+        *modeling.FEATURE_TABLE_COLUMNS, "split")
+
+
+def _train(spark: SparkSession, data_dir: str, numeric: list[str], by_group: bool,
+           name: str, save: bool) -> DataFrame:
+    features = _feature_rows(spark, data_dir)
+    model, pred, table = modeling.train_and_score(features, numeric, by_group)
+    if save:
+        model.write().overwrite().save(model_dir(spark, data_dir, name))
+    out = _persist_parquet(spark, modeling.prediction_columns(pred, keep_id=True), name)
+    m = ml.regression_metrics(out).first()
+    sizes = {r["split"]: r["n"] for r in table.groupBy("split")
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    log.info("%s: train rows %s, test rows %s, test r2 %s, test mae %s",
+             name, sizes.get("train", 0), sizes.get("test", 0), m["r2"], m["mae"])
+    if by_group:
+        held = table.filter(F.col("split") == "test").select("year", "state_fips").distinct()
+        log.info("%s: held-out state-years %s", name, held.count())
+    return out
+
+
+def train_unemployment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees on all features; held-out predictions and residuals."""
+    return _train(spark, data_dir, modeling.FULL_FEATURES, False, UNEMPLOYMENT_MODEL,
+                  True).select(*modeling.PREDICTION_COLUMNS)
+
+
+def train_model_without_person_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same model without the nine person features."""
+    return _train(spark, data_dir, modeling.NO_PERSON_FEATURES, False, "no_person_model",
+                  False).select(*modeling.PREDICTION_COLUMNS)
+
+
+def train_model_grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model with whole state-years held out and labor totals removed."""
+    return _train(spark, data_dir, modeling.NO_LABOR_FEATURES, True, "grouped_split_model",
+                  False).select(*modeling.PREDICTION_COLUMNS)
+
+
+def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the saved unemployment model to every model row."""
+    path = model_dir(spark, data_dir, UNEMPLOYMENT_MODEL)
+    try:
+        model = PipelineModel.load(path)
+    except Exception:
+        train_unemployment_model(spark, data_dir)
+        model = PipelineModel.load(path)
+    return ml.score(model, _feature_rows(spark, data_dir)).select(*modeling.PREDICTION_COLUMNS)
+
+
+def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _train(spark, data_dir, modeling.FULL_FEATURES, False, UNEMPLOYMENT_MODEL, True)
+
+
+def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R-squared and mean absolute error on the held-out rows."""
+    return ml.regression_metrics(_predictions(spark, data_dir))
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores against the published comparison run and the targets."""
+    return ml.compare_to_baseline(model_metrics(spark, data_dir))
+
+
+def label_prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About a tenth of held-out (label, prediction) pairs."""
+    return sample_fraction(_predictions(spark, data_dir), 0.1, 42).select("label", "prediction")
+
+
+def residual_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About a tenth of held-out (prediction, residual) pairs."""
+    return sample_fraction(_predictions(spark, data_dir), 0.1, 42).select("prediction", "residual")
+
+
+def prediction_axis_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest label or prediction, the shared axis limit of the fit chart."""
+    return _predictions(spark, data_dir).agg(
+        F.greatest(F.max("label"), F.max("prediction")).alias("axis_max"))
