@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from laborlens.config import model_dir, new_run_dir, read_table
 from laborlens.operators import model as ml
 from laborlens.operators.sampling import sample_fraction, sample_rows
-from laborlens.plans import analysis, indices, labor, modeling, persons, wages
+from laborlens.plans import analysis, indices, labor, modeling, persons, refresh, rejects, wages
 from laborlens.plans.integrate import INTEGRATED_COLUMNS, integrate
 from laborlens.sources import person_files as person_ingest
 from laborlens.sources.tables import read_csv, write_csv, write_parquet
@@ -433,3 +433,34 @@ def prediction_axis_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest label or prediction, the shared axis limit of the fit chart."""
     return _predictions(spark, data_dir).agg(
         F.greatest(F.max("label"), F.max("prediction")).alias("axis_max"))
+
+
+# ---------------------------------------------------------------- coverage and rejects
+
+def years_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years each cleaned dataset covers, with its rows per year."""
+    parts = [
+        ("persons", _cleaned(spark, data_dir)),
+        ("county", _county_rows(spark, data_dir)),
+        ("wages", _wage_rows(spark, data_dir)),
+        ("wage_growth", _wage_growth(spark, data_dir)),
+        ("inflation", _inflation(spark, data_dir)),
+    ]
+    out = None
+    for name, df in parts:
+        counts = (df.filter(F.col("year").isNotNull()).groupBy("year")
+                  .agg(F.count(F.lit(1)).alias("rows"))
+                  .select(F.lit(name).alias("dataset"), "year", "rows"))
+        out = counts if out is None else out.unionByName(counts)
+    return out
+
+
+def workbook_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbooks whose header or a required column is missing, with the reason."""
+    return rejects.workbook_rejects(*[read_table(spark, data_dir, t) for t in (
+        "county_sheet_rows", "wage_sheet_rows", "cost_index_rows", "price_index_rows")])
+
+
+def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every table from the raw inputs; one row per written table."""
+    return refresh.refresh_all(spark, data_dir, new_run_dir(spark, "refresh"))
