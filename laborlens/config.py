@@ -19,7 +19,7 @@ OUTPUT_DIR_KEY = "spark.laborlens.outputDir"
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Upper bound, in rows, for a table that may be shipped to every task.
-BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -77,13 +77,26 @@ def model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``limit`` rows.
 
-    The table is cached and counted first; past the limit it is returned as
-    is and Spark plans a shuffle join instead.
+    At most ``limit + 1`` rows are fetched (what a broadcast would gather
+    anyway).  Within the limit the rows become a local table that is
+    broadcast, so the small side is computed exactly once; past the limit
+    ``df`` is returned unchanged and Spark plans a shuffle join instead.
     """
-    df = df.cache()
-    if df.count() <= limit:
-        return F.broadcast(df)
-    return df
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a table that several passes will read.
+
+    The rows are written once to the shared checkpoint folder; later passes
+    read them from there, and a lost executor never forces the upstream
+    stages to rerun.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laborlens.config import checked_broadcast
+from laborlens.config import checked_broadcast, materialize
 
 RANK_BUCKETS = 1024
 
@@ -35,49 +35,85 @@ def value_counts(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def average_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Add ``out``: the 1-based rank of ``col`` with ties sharing the mean of
-    their positions.
+def _bucket(value: Column, lo: float, hi: float) -> Column:
+    span = float(hi) - float(lo)
+    if span <= 0:
+        return F.lit(0)
+    return F.least(F.floor((value - F.lit(float(lo))) / F.lit(span) * RANK_BUCKETS),
+                   F.lit(RANK_BUCKETS - 1)).cast("int")
+
+
+def rank_table(counts: DataFrame, lo: float, hi: float, out: str) -> DataFrame:
+    """Average rank of each distinct value from ``(value, n)`` counts.
 
-    Ranks come from running counts over the sorted distinct values.  The
-    values are cut into equal-width buckets; bucket totals (at most
-    ``RANK_BUCKETS`` rows) give each bucket's offset, and a window within each
-    bucket gives the running count, so no single task sorts all values.
+    The values are cut into equal-width buckets between ``lo`` and ``hi``.
+    Bucket totals (at most ``RANK_BUCKETS`` numbers) give each bucket's
+    offset; a window inside each bucket gives the running count.  No task
+    ever sorts all values, and ties share the mean of their positions.
     """
+    counts = counts.withColumn("bucket", _bucket(F.col("value"), lo, hi))
+    totals = dict(counts.groupBy("bucket").agg(F.sum("n").alias("t")).collect())
+    running, offsets = 0, []
+    for b in range(RANK_BUCKETS):
+        offsets.append(running)
+        running += totals.get(b, 0)
+    offset = F.array(*[F.lit(o) for o in offsets])[F.col("bucket")]
+    within = Window.partitionBy("bucket").orderBy("value")
+    before = offset + F.sum("n").over(within) - F.col("n")
+    return counts.select("value", (before + (F.col("n") + 1) / 2.0).alias(out))
+
+
+def average_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out``: the 1-based rank of ``col``, ties sharing the mean of
+    their positions (NULL where ``col`` is NULL)."""
     counts = value_counts(df, col)
-    bounds = counts.agg(F.min("value").alias("lo"), F.max("value").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
+    b = counts.agg(F.min("value").alias("lo"), F.max("value").alias("hi")).first()
+    if b["lo"] is None:
         return df.withColumn(out, F.lit(None).cast("double"))
-    span = float(hi) - float(lo)
-    if span > 0:
-        bucket = F.least(F.floor((F.col("value") - F.lit(lo)) / F.lit(span) * RANK_BUCKETS),
-                         F.lit(RANK_BUCKETS - 1)).cast("int")
-    else:
-        bucket = F.lit(0)
-    counts = counts.withColumn("bucket", bucket)
-    totals = counts.groupBy("bucket").agg(F.sum("n").alias("bucket_n"))
-    offsets = totals.select(
-        "bucket",
-        (F.sum("bucket_n").over(Window.orderBy("bucket")) - F.col("bucket_n")).alias("offset"))
-    offsets = checked_broadcast(offsets, RANK_BUCKETS)
-    within = Window.partitionBy("bucket").orderBy("value")
-    ranked = (counts.join(offsets, "bucket")
-              .withColumn("before", F.col("offset") + F.sum("n").over(within) - F.col("n"))
-              .select(F.col("value").alias(col),
-                      (F.col("before") + (F.col("n") + 1) / 2.0).alias(out)))
-    ranked = checked_broadcast(ranked)
-    return df.join(ranked, col, "left")
+    ranks = rank_table(counts, b["lo"], b["hi"], out).withColumnRenamed("value", col)
+    return df.join(ranks, col, "left")
 
 
 def correlations(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row: ``n``, Pearson and Spearman (average ranks) of two columns
-    over rows where both are present."""
-    rows = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(x, y)
-    ranked = average_ranks(average_ranks(rows, x, "_rx"), y, "_ry")
-    return ranked.agg(F.count(F.lit(1)).alias("n"),
-                      pearson_expr(x, y).alias("pearson"),
-                      pearson_expr("_rx", "_ry").alias("spearman"))
+    over rows where both are present.
+
+    The rows are reduced to distinct (x, y) pairs with their counts and
+    written once to the checkpoint folder; ranks of each column come from
+    its distinct values, and both correlations are weighted sums over the
+    pairs.
+    """
+    pairs = materialize(
+        df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+        .groupBy(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+        .agg(F.count(F.lit(1)).alias("n")))
+    b = pairs.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
+    if b[0] is None:
+        return pairs.sparkSession.createDataFrame(
+            [(0, None, None)], "n bigint, pearson double, spearman double")
+    rx = rank_table(pairs.groupBy(F.col("x").alias("value")).agg(F.sum("n").alias("n")),
+                    b[0], b[1], "rx").withColumnRenamed("value", "x")
+    ry = rank_table(pairs.groupBy(F.col("y").alias("value")).agg(F.sum("n").alias("n")),
+                    b[2], b[3], "ry").withColumnRenamed("value", "y")
+    ranked = pairs.join(rx, "x").join(ry, "y")
+    return ranked.agg(F.sum("n").alias("n"),
+                      weighted_pearson("x", "y", "n").alias("pearson"),
+                      weighted_pearson("rx", "ry", "n").alias("spearman"))
+
+
+def weighted_pearson(x: str, y: str, w: str) -> Column:
+    """Pearson over rows repeated ``w`` times; NULL when a side is constant
+    or fewer than two rows are represented."""
+    n = F.sum(F.col(w))
+    mx = F.sum(F.col(w) * F.col(x)) / n
+    my = F.sum(F.col(w) * F.col(y)) / n
+    sxx = F.sum(F.col(w) * F.col(x) * F.col(x)) / n - mx * mx
+    syy = F.sum(F.col(w) * F.col(y) * F.col(y)) / n - my * my
+    sxy = F.sum(F.col(w) * F.col(x) * F.col(y)) / n - mx * my
+    den = F.sqrt(F.greatest(sxx, F.lit(0.0)) * F.greatest(syy, F.lit(0.0)))
+    r = F.try_divide(sxy, F.when(den > 0, den))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when((n >= 2) & varies, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

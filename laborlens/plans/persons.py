@@ -79,6 +79,49 @@ def clean(persons: DataFrame) -> DataFrame:
         for c in persons.columns])
 
 
+def stage_profile(persons: DataFrame) -> DataFrame:
+    """Per column, for the loaded and the cleaned stage: missing values,
+    stage rows, and count, mean, sample deviation, minimum and maximum of
+    the numeric columns, all from one scan of the loaded table.
+
+    The cleaned stage is derived row by row (usable rows, fills applied), so
+    both stages are measured together.
+    """
+    keep = usable(persons)
+    cols = list(PERSON_COLUMNS) + ["year"]
+    aggs = [F.count(F.lit(1)).alias("loaded__total"),
+            F.count_if(keep).alias("cleaned__total")]
+    for c in cols:
+        after = F.col(c) if c not in FILL_VALUES else F.coalesce(F.col(c), F.lit(FILL_VALUES[c]))
+        for stage, v in (("loaded", F.col(c)), ("cleaned", F.when(keep, after))):
+            pre = f"{stage}__{c}"
+            if stage == "loaded":
+                aggs.append(F.count_if(v.isNull()).alias(f"{pre}__missing"))
+            else:
+                aggs.append(F.count_if(keep & after.isNull()).alias(f"{pre}__missing"))
+            if c in NUMERIC_PERSON_COLUMNS:
+                x = v.cast("double")
+                aggs += [F.count(x).alias(f"{pre}__n"), F.avg(x).alias(f"{pre}__mean"),
+                         F.stddev_samp(x).alias(f"{pre}__sd"), F.min(x).alias(f"{pre}__min"),
+                         F.max(x).alias(f"{pre}__max")]
+    wide = persons.agg(*aggs)
+    entries = []
+    for stage in ("loaded", "cleaned"):
+        for c in cols:
+            pre = f"{stage}__{c}"
+            numeric = c in NUMERIC_PERSON_COLUMNS
+
+            def stat(name, dtype="double", pre=pre, numeric=numeric):
+                return F.col(f"{pre}__{name}") if numeric else F.lit(None).cast(dtype)
+            entries.append(F.struct(
+                F.lit(stage).alias("stage"), F.lit(c).alias("column_name"),
+                F.col(f"{pre}__missing").alias("missing"), F.col(f"{stage}__total").alias("total"),
+                stat("n", "bigint").alias("n"), stat("mean").alias("mean"),
+                F.when(stat("n", "bigint") >= 2, stat("sd")).alias("stddev"),
+                stat("min").alias("min_value"), stat("max").alias("max_value")))
+    return wide.select(F.inline(F.array(*entries)))
+
+
 def missing_counts(persons: DataFrame) -> DataFrame:
     """NULL counts per column before and after cleaning, in one scan.
 
@@ -94,12 +137,10 @@ def missing_counts(persons: DataFrame) -> DataFrame:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"loaded__{c}"))
         aggs.append(F.count_if(keep & after.isNull()).alias(f"cleaned__{c}"))
     wide = persons.agg(*aggs)
-    entries = []
-    for stage in ("loaded", "cleaned"):
-        for c in cols:
-            entries.append(F.struct(F.lit(stage).alias("stage"), F.lit(c).alias("column_name"),
-                                    F.col(f"{stage}__{c}").alias("missing"),
-                                    F.col(f"{stage}_total").alias("total")))
+    entries = [F.struct(F.lit(stage).alias("stage"), F.lit(c).alias("column_name"),
+                        F.col(f"{stage}__{c}").alias("missing"),
+                        F.col(f"{stage}_total").alias("total"))
+               for stage in ("loaded", "cleaned") for c in cols]
     return wide.select(F.inline(F.array(*entries)))
 
 
@@ -146,34 +187,47 @@ def file_manifest(records: DataFrame) -> DataFrame:
                     "year", "row_count"))
 
 
-def coverage_report(records: DataFrame,
-                    skip_years: Iterable[int] = DEFAULT_SKIP_YEARS) -> DataFrame:
+def file_stats(records: DataFrame, wanted: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
+    """Per input file and year: rows, and non-NULL values of each wanted column."""
+    present = set(records.columns)
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs += [(F.count(F.col(c)) if c in present else F.lit(0).cast("bigint")).alias(f"n_{c}")
+             for c in wanted]
+    return records.groupBy("source_file", "year").agg(*aggs)
+
+
+def coverage_from_stats(stats: DataFrame,
+                        skip_years: Iterable[int] = DEFAULT_SKIP_YEARS) -> DataFrame:
     """Per year: distinct files, their sorted names, rows and whether the
     year is loaded; plus a total row with year NULL."""
     skip = list(skip_years)
-    per_file = (records.groupBy("year", "source_file")
-                .agg(F.count(F.lit(1)).alias("rows")))
-    per_year = per_file.groupBy("year").agg(
-        F.count(F.lit(1)).alias("file_count"),
+    per_year = stats.groupBy("year").agg(
+        F.countDistinct("source_file").alias("file_count"),
         F.sort_array(F.collect_set(_file_name("source_file"))).alias("file_names"),
-        F.sum("rows").alias("row_count"))
+        F.sum("rows").cast("long").alias("row_count"))
     per_year = per_year.withColumn("loaded", ~F.col("year").isin(skip) if skip else F.lit(True))
-    total = per_year.agg(
+    total = stats.agg(
         F.lit(None).cast("int").alias("year"),
-        F.coalesce(F.sum("file_count"), F.lit(0)).cast("long").alias("file_count"),
+        F.coalesce(F.sum(F.lit(1)), F.lit(0)).cast("long").alias("file_count"),
         F.lit(None).cast("array<string>").alias("file_names"),
-        F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("row_count"),
         F.lit(None).cast("boolean").alias("loaded"))
     cols = ["year", "file_count", "file_names", "row_count", "loaded"]
     return per_year.select(*cols).unionByName(total.select(*cols))
 
 
-def file_rejects(records: DataFrame, wanted: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
-    """Wanted columns a file lacks: NULL in every row of that file."""
-    present = set(records.columns)
-    aggs = [F.min("year").alias("year")]
-    aggs += [(F.count(F.col(c)) if c in present else F.lit(0)).alias(c) for c in wanted]
-    per_file = records.groupBy("source_file").agg(*aggs)
+def coverage_report(records: DataFrame,
+                    skip_years: Iterable[int] = DEFAULT_SKIP_YEARS) -> DataFrame:
+    """Per year: distinct files, their sorted names, rows and whether the
+    year is loaded; plus a total row with year NULL."""
+    stats = records.groupBy("source_file", "year").agg(F.count(F.lit(1)).alias("rows"))
+    return coverage_from_stats(stats, skip_years)
+
+
+def rejects_from_stats(stats: DataFrame, wanted: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
+    """Wanted columns a file lacks (no value in any of its rows)."""
+    per_file = stats.groupBy("source_file").agg(
+        F.min("year").alias("year"), *[F.sum(f"n_{c}").alias(c) for c in wanted])
     entries = F.array(*[F.struct(F.lit(c).alias("missing_column"), F.col(c).alias("n"))
                         for c in wanted])
     return (per_file.select("source_file", "year", F.inline(entries))
@@ -181,6 +235,11 @@ def file_rejects(records: DataFrame, wanted: Sequence[str] = PERSON_COLUMNS) ->
             .select("source_file", "missing_column", "year"))
 
 
+def file_rejects(records: DataFrame, wanted: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
+    """Wanted columns a file lacks: NULL in every row of that file."""
+    return rejects_from_stats(file_stats(records, wanted), wanted)
+
+
 def subset_year(records: DataFrame, year: int,
                 wanted: Sequence[str] = SUBSET_COLUMNS) -> tuple[DataFrame, list[str]]:
     """One year's wanted columns as text, plus the wanted columns it lacks.

@@ -71,41 +71,36 @@ def read_person_csvs(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
 def ingest_to_table(spark: SparkSession, records: DataFrame, out_dir: str,
                     skip_years: Iterable[int] = persons.DEFAULT_SKIP_YEARS) -> dict:
     """Write kept years' person rows to ``<out_dir>/table`` partitioned by
-    year (replacing earlier output), with three reports beside it:
-    ``file_rows`` (rows per file and year), ``file_rejects`` (wanted
-    columns missing per file) and ``coverage``.
+    year (replacing earlier output), with reports beside it: ``file_stats``
+    (rows and non-NULL values per column, per file and year),
+    ``file_rejects`` (wanted columns missing per file) and ``coverage``.
 
+    The input is scanned twice: once for the table, once for the per-file
+    statistics; both reports derive from the small statistics table.
     Returns the written tables read back, keyed by name.
     """
     skip = list(skip_years)
     table = f"{out_dir}/table"
     write_by_year(persons.ingest(records, skip), table)
-    file_rows = (records.groupBy("source_file", "year")
-                 .agg(F.count(F.lit(1)).alias("rows")))
-    write_parquet(file_rows, f"{out_dir}/file_rows")
-    write_parquet(persons.file_rejects(records), f"{out_dir}/file_rejects")
-    write_parquet(persons.coverage_report(records, skip), f"{out_dir}/coverage")
+    write_parquet(persons.file_stats(records), f"{out_dir}/file_stats")
+    stats = spark.read.parquet(f"{out_dir}/file_stats")
+    write_parquet(persons.rejects_from_stats(stats), f"{out_dir}/file_rejects")
+    write_parquet(persons.coverage_from_stats(stats, skip), f"{out_dir}/coverage")
     out = {"table": spark.read.schema(persons.PERSON_SCHEMA).parquet(table)}
-    for name in ("file_rows", "file_rejects", "coverage"):
+    for name in ("file_stats", "file_rejects", "coverage"):
         out[name] = spark.read.parquet(f"{out_dir}/{name}")
     return out
 
 
 def clean_to_table(spark: SparkSession, loaded: DataFrame, out_dir: str) -> dict:
     """Clean the loaded person table into ``<out_dir>/table`` (a folder apart
-    from the input), writing missing-value counts and summary statistics
-    before and after cleaning beside it."""
+    from the input), with missing-value counts and summary statistics of
+    both stages written beside it (``stage_profile``, one scan)."""
     table = f"{out_dir}/table"
-    cleaned = persons.clean(loaded)
-    write_by_year(cleaned, table)
-    write_parquet(persons.missing_counts(loaded), f"{out_dir}/missing_counts")
-    before = persons.describe(loaded).withColumn("stage", F.lit("loaded"))
-    after = persons.describe(spark.read.schema(persons.PERSON_SCHEMA).parquet(table)) \
-        .withColumn("stage", F.lit("cleaned"))
-    write_parquet(before.unionByName(after), f"{out_dir}/summary")
+    write_by_year(persons.clean(loaded), table)
+    write_parquet(persons.stage_profile(loaded), f"{out_dir}/stage_profile")
     return {"table": spark.read.schema(persons.PERSON_SCHEMA).parquet(table),
-            "missing_counts": spark.read.parquet(f"{out_dir}/missing_counts"),
-            "summary": spark.read.parquet(f"{out_dir}/summary")}
+            "stage_profile": spark.read.parquet(f"{out_dir}/stage_profile")}
 
 
 def subset_to_csv(spark: SparkSession, records: DataFrame, year: int, out_dir: str,
