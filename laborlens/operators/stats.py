@@ -159,10 +159,13 @@ def histogram(df: DataFrame, col: str, bins: int, by: str | None = None,
         F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name))
 
 
-def gaussian_kde(df: DataFrame, col: str, points: int = 200) -> DataFrame:
-    """Gaussian kernel density with Scott's bandwidth on an evenly spaced grid.
+def gaussian_kde(df: DataFrame, col: str, points: int = 200,
+                 bandwidth: float | None = None) -> DataFrame:
+    """Gaussian kernel density on ``points`` evenly spaced positions from the
+    minimum to the maximum.
 
-    Bandwidth is the sample deviation times n^(-1/5).  Each distinct value
+    The bandwidth defaults to Scott's rule, the sample deviation times
+    n^(-1/5); a NULL or zero bandwidth gives NULL densities.  Each distinct value
     adds its weighted kernel to the fixed grid of ``points`` positions, and
     the contributions are summed per grid point.
     """
@@ -182,8 +185,8 @@ def gaussian_kde(df: DataFrame, col: str, points: int = 200) -> DataFrame:
         var = counts.agg((F.sum(F.col("n") * (F.col("value") - F.lit(s["mean"])) ** 2)
                           / F.lit(n - 1)).alias("v")).first()["v"]
         sd = math.sqrt(var) if var is not None and var > 0 else 0.0
-    h = sd * n ** (-0.2) if sd else None
-    if not h:
+    h = bandwidth if bandwidth is not None else (sd * n ** (-0.2) if sd else None)
+    if not h or n == 0:
         return grid.withColumn("density", F.lit(None).cast("double"))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
     contrib = counts.select(
