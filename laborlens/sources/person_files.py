@@ -51,11 +51,12 @@ def read_person_csvs(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     if not paths:
         return persons.ingest(spark.createDataFrame(
             [], "source_file string, year int, arrived_at timestamp"), ())
-    heads = (spark.read.text(paths).select(F.col("value"), F.col("_metadata.file_path").alias("p"))
-             .groupBy("p").agg(F.first("value").alias("header")))
-    groups: dict[str, list[str]] = {}
-    for row in heads.collect():
-        groups.setdefault(row["header"], []).append(row["p"])
+    groups: dict[tuple, list[str]] = {}
+    for path in paths:
+        # Reads only the first line of the file to learn its header.
+        header = tuple(spark.read.options(**CSV_OPTIONS).option("multiLine", "false")
+                       .csv(path).columns)
+        groups.setdefault(header, []).append(path)
     frames = []
     for files in groups.values():
         df = spark.read.options(**CSV_OPTIONS).option("multiLine", "false").csv(files)
