@@ -72,25 +72,29 @@ def read_person_csvs(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
 def ingest_to_table(spark: SparkSession, records: DataFrame, out_dir: str,
                     skip_years: Iterable[int] = persons.DEFAULT_SKIP_YEARS) -> dict:
     """Write kept years' person rows to ``<out_dir>/table`` partitioned by
-    year (replacing earlier output), with reports beside it: ``file_stats``
-    (rows and non-NULL values per column, per file and year),
-    ``file_rejects`` (wanted columns missing per file) and ``coverage``.
-
-    The input is scanned twice: once for the table, once for the per-file
-    statistics; both reports derive from the small statistics table.
-    Returns the written tables read back, keyed by name.
+    year (replacing earlier output) and the coverage report to
+    ``<out_dir>/coverage``; log rows per file and year and the wanted
+    columns each file lacks.
+
+    The input is scanned twice: once for the table and once for per-file
+    statistics (one row per input file), from which both reports derive
+    without touching the rows again.  Returns the written tables read back
+    and the per-file statistics.
     """
     skip = list(skip_years)
     table = f"{out_dir}/table"
     write_by_year(persons.ingest(records, skip), table)
-    write_parquet(persons.file_stats(records), f"{out_dir}/file_stats")
-    stats = spark.read.parquet(f"{out_dir}/file_stats")
-    write_parquet(persons.rejects_from_stats(stats), f"{out_dir}/file_rejects")
+    stats_rows = persons.file_stats(records).collect()
+    stats = spark.createDataFrame(stats_rows, persons.file_stats(records).schema)
+    for r in sorted(stats_rows, key=lambda r: (r["year"] or 0, r["source_file"])):
+        log.info("person file %s (year %s): %d rows", r["source_file"], r["year"], r["rows"])
+    for r in persons.rejects_from_stats(stats).collect():
+        log.warning("person file %s lacks column %s", r["source_file"], r["missing_column"])
     write_parquet(persons.coverage_from_stats(stats, skip), f"{out_dir}/coverage")
-    out = {"table": spark.read.schema(persons.PERSON_SCHEMA).parquet(table)}
-    for name in ("file_stats", "file_rejects", "coverage"):
-        out[name] = spark.read.parquet(f"{out_dir}/{name}")
-    return out
+    return {"table": spark.read.schema(persons.PERSON_SCHEMA).parquet(table),
+            "coverage": spark.read.parquet(f"{out_dir}/coverage"),
+            "file_stats": stats,
+            "file_rejects": persons.rejects_from_stats(stats)}
 
 
 def clean_to_table(spark: SparkSession, loaded: DataFrame, out_dir: str) -> dict:
