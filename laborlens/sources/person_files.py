@@ -9,6 +9,7 @@ header separately and stacking the results by column name.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,44 @@ def file_manifest(spark: SparkSession, root: str,
             .withColumn("year", F.regexp_extract("path", pattern, 1).cast("int")))
 
 
+def select_years(manifest: DataFrame,
+                 skip_years: Iterable[int] = persons.DEFAULT_SKIP_YEARS) -> DataFrame:
+    """Manifest rows whose folder is a year and not a skipped one."""
+    skip = list(skip_years)
+    kept = manifest.filter(F.col("year").isNotNull())
+    return kept.filter(~F.col("year").isin(skip)) if skip else kept
+
+
+def folder_coverage(spark: SparkSession, root: str,
+                    pattern: str = PERSON_FILE_PATTERN,
+                    skip_years: Iterable[int] = persons.DEFAULT_SKIP_YEARS) -> DataFrame:
+    """Per year folder under ``root``: person files found, their sorted names
+    and whether the year is loaded, plus a total row (year NULL).
+
+    Empty year folders are listed too, which a file listing cannot show, so
+    the folder tree is read through the Hadoop file system (directory
+    metadata only, no file contents).
+    """
+    skip = set(skip_years)
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    rows = []
+    if fs.exists(base):
+        for folder in fs.listStatus(base):
+            name = folder.getPath().getName()
+            if not (folder.isDirectory() and re.fullmatch(r"[0-9]{4}", name)):
+                continue
+            files = sorted(f.getPath().getName() for f in fs.listStatus(folder.getPath())
+                           if f.isFile() and re.search(pattern, f"/{name}/{f.getPath().getName()}"))
+            year = int(name)
+            rows.append((year, len(files), files, bool(files) and year not in skip))
+    rows.sort(key=lambda r: r[0])
+    rows.append((None, sum(r[1] for r in rows), None, None))
+    return spark.createDataFrame(
+        rows, "year int, file_count bigint, file_names array<string>, loaded boolean")
+
+
 def read_person_csvs(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Read yearly person CSVs into the ``person_records`` shape.
 

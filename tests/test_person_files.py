@@ -30,6 +30,21 @@ def test_header_drift_and_year_discovery(spark, tmp_dir):
     assert person_files.file_manifest(spark, os.path.join(tmp_dir, "missing")).count() == 0
 
 
+def test_year_selection_and_folder_coverage(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "pums")
+    for year, n in ((2019, 2), (2020, 2)):
+        for part in "ab"[:n]:
+            _write(f"{root}/{year}/psam_pus{part}.csv", "ST,AGEP\n1,30\n")
+    os.makedirs(f"{root}/2021", exist_ok=True)
+    _write(f"{root}/notes/readme.txt", "x\n")
+    kept = person_files.select_years(person_files.file_manifest(spark, root))
+    assert sorted({r.year for r in kept.collect()}) == [2019]
+    cov = {r.year: r for r in person_files.folder_coverage(spark, root).collect()}
+    assert {y: (r.file_count, r.loaded) for y, r in cov.items() if y} == {
+        2019: (2, True), 2020: (2, False), 2021: (0, False)}
+    assert cov[None].file_count == 4
+
+
 def _records(spark):
     rows = [("pums/2019/a.csv", 2019, 6, 30, " 15113X ", None),
             ("pums/2019/a.csv", 2019, 6, 30, " 15113X ", None),
