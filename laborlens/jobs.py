@@ -464,3 +464,16 @@ def workbook_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every table from the raw inputs; one row per written table."""
     return refresh.refresh_all(spark, data_dir, new_run_dir(spark, "refresh"))
+
+
+# ---------------------------------------------------------------- added person reports
+
+def person_stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values and summary statistics of every person column for the
+    loaded and the cleaned stage, from one scan of the loaded table."""
+    return persons.stage_profile(_loaded(spark, data_dir))
+
+
+def person_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and non-NULL values per survey column for each person file and year."""
+    return persons.file_stats(_records(spark, data_dir))
