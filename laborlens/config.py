@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,11 +70,28 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Stable location of a model trained on the tables under ``data_dir``."""
+    """Folder holding the saved versions of a model trained on ``data_dir``."""
     key = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{output_root(spark)}/models/{key}/{name}"
 
 
+def new_version_dir(base: str) -> str:
+    """A fresh, time-ordered version folder under ``base``."""
+    return f"{base}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version_dir(spark: SparkSession, base: str) -> str | None:
+    """The newest version folder under ``base``, or None when there is none."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(path)
+                   if st.isDirectory() and st.getPath().getName().startswith("v"))
+    return f"{base}/{names[-1]}" if names else None
+
+
 def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``limit`` rows.
 

@@ -14,7 +14,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlens.config import model_dir, new_run_dir, read_table
+from laborlens.config import (
+    latest_version_dir, model_dir, new_run_dir, new_version_dir, read_table,
+)
 from laborlens.operators import model as ml
 from laborlens.operators.sampling import sample_fraction, sample_rows
 from laborlens.plans import analysis, indices, labor, modeling, persons, refresh, rejects, wages
@@ -363,7 +365,7 @@ def _train(spark: SparkSession, data_dir: str, numeric: list[str], by_group: boo
     features = _feature_rows(spark, data_dir)
     model, pred, table = modeling.train_and_score(features, numeric, by_group)
     if save:
-        model.write().overwrite().save(model_dir(spark, data_dir, name))
+        model.write().save(new_version_dir(model_dir(spark, data_dir, name)))
     out = _persist_parquet(spark, modeling.prediction_columns(pred, keep_id=True), name)
     m = ml.regression_metrics(out).first()
     sizes = {r["split"]: r["n"] for r in table.groupBy("split")
@@ -396,12 +398,10 @@ def train_model_grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the saved unemployment model to every model row."""
-    path = model_dir(spark, data_dir, UNEMPLOYMENT_MODEL)
-    try:
-        model = PipelineModel.load(path)
-    except Exception:
+    base = model_dir(spark, data_dir, UNEMPLOYMENT_MODEL)
+    if latest_version_dir(spark, base) is None:
         train_unemployment_model(spark, data_dir)
-        model = PipelineModel.load(path)
+    model = PipelineModel.load(latest_version_dir(spark, base))
     return ml.score(model, _feature_rows(spark, data_dir)).select(*modeling.PREDICTION_COLUMNS)
 
 

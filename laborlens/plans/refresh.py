@@ -1,7 +1,7 @@
 """Rebuild every table from the raw inputs, in dependency order.
 
-Each step writes its table under ``out_dir/<table>`` (replacing earlier
-output) and later steps read their inputs back from those files, so each
+Each step writes its table under ``out_dir/<table>`` and later steps read
+their inputs back from those files, so each
 stage starts from stored data: a lost executor costs at most the stage it
 was running, never the chain of stages before it.
 """
@@ -36,8 +36,15 @@ class StepFailed(RuntimeError):
         self.step = step
 
 
-def refresh_all(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Run every step; return ``(table_name, rows)`` for each written table."""
+def refresh_all(spark: SparkSession, data_dir: str, out_dir: str,
+                replace: bool = False) -> DataFrame:
+    """Run every step; return ``(table_name, rows)`` for each written table.
+
+    A rerun into the same ``out_dir`` needs ``replace=True``, which replaces
+    each earlier table as its step writes it (never appending to it);
+    without it an existing table stops the run at its step.
+    """
+    mode = "overwrite" if replace else "errorifexists"
     def path(name: str) -> str:
         return f"{out_dir}/{name}"
 
@@ -52,73 +59,74 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
     def ingest() -> DataFrame:
         write_by_year(persons.ingest(read_table(spark, data_dir, "person_records")),
-                      path("ingest_person_files"))
+                      path("ingest_person_files"), mode)
         return parquet("ingest_person_files")
 
     def clean() -> DataFrame:
-        write_by_year(persons.clean(parquet("ingest_person_files")), path("clean_persons"))
+        write_by_year(persons.clean(parquet("ingest_person_files")), path("clean_persons"), mode)
         return parquet("clean_persons")
 
     def counties() -> DataFrame:
         write_parquet(labor.county_labor(read_table(spark, data_dir, "county_sheet_rows")),
-                      path("county_labor_clean"))
+                      path("county_labor_clean"), mode)
         return parquet("county_labor_clean")
 
     def states() -> DataFrame:
-        write_parquet(labor.state_totals(parquet("county_labor_clean")), path("state_labor_totals"))
+        write_parquet(labor.state_totals(parquet("county_labor_clean")), path("state_labor_totals"), mode)
         return parquet("state_labor_totals")
 
     def wage_table() -> DataFrame:
         codes = read_table(spark, data_dir, "state_codes")
         rows = wages.occupation_wages(read_table(spark, data_dir, "wage_sheet_rows"),
                                       wages.allowed_states(codes))
-        write_csv(rows.select(*wages.WAGE_COLUMNS, "row_id"), path("occupation_wages_clean"))
+        write_csv(rows.select(*wages.WAGE_COLUMNS, "row_id"), path("occupation_wages_clean"), mode=mode)
         return read_csv(spark, path("occupation_wages_clean"), schema=wage_schema)
 
     def growth() -> DataFrame:
         long = indices.cost_index_long(read_table(spark, data_dir, "cost_index_rows"))
-        write_parquet(indices.wage_growth(long), path("wage_growth_yearly"))
+        write_parquet(indices.wage_growth(long), path("wage_growth_yearly"), mode)
         return parquet("wage_growth_yearly")
 
     def inflation() -> DataFrame:
         write_csv(indices.category_inflation(read_table(spark, data_dir, "price_index_rows")),
-                  path("category_inflation"))
+                  path("category_inflation"), mode=mode)
         return read_csv(spark, path("category_inflation"), schema=inflation_schema)
 
     def macro() -> DataFrame:
         inf = read_csv(spark, path("category_inflation"), schema=inflation_schema)
         write_parquet(indices.macro_indicators(parquet("wage_growth_yearly"), inf),
-                      path("macro_indicators"))
+                      path("macro_indicators"), mode)
         return parquet("macro_indicators")
 
     def integrated() -> DataFrame:
         w = read_csv(spark, path("occupation_wages_clean"), schema=wage_schema)
-        write_parquet(integrate(parquet("state_labor_totals"), w), path("integrate_labor_wages"))
+        write_parquet(integrate(parquet("state_labor_totals"), w), path("integrate_labor_wages"), mode)
         return parquet("integrate_labor_wages")
 
     def profile() -> DataFrame:
         write_parquet(persons.state_profile(parquet("clean_persons"), exact=True),
-                      path("state_person_profile_exact"))
+                      path("state_person_profile_exact"), mode)
         return parquet("state_person_profile_exact")
 
     def features() -> DataFrame:
         table = modeling.feature_table(parquet("integrate_labor_wages"),
                                        parquet("macro_indicators"),
                                        parquet("state_person_profile_exact"))
-        write_parquet(table, path("model_feature_table"))
+        write_parquet(table, path("model_feature_table"), mode)
         return parquet("model_feature_table")
 
     def train() -> DataFrame:
         model, pred, _ = modeling.train_and_score(parquet("model_feature_table"),
                                                   modeling.FULL_FEATURES)
-        model.write().overwrite().save(path("models/unemployment_model"))
+        writer = model.write().overwrite() if replace else model.write()
+        writer.save(path("models/unemployment_model"))
         write_parquet(modeling.prediction_columns(pred, keep_id=True),
-                      path("train_unemployment_model"))
+                      path("train_unemployment_model"), mode)
         return parquet("train_unemployment_model")
 
     def metrics() -> DataFrame:
         write_parquet(ml.regression_metrics(parquet("train_unemployment_model")),
-                      path("model_metrics"))
+                      path("model_metrics"), mode)
         return parquet("model_metrics")
 
     runners: dict[str, Callable[[], DataFrame]] = {

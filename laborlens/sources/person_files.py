@@ -109,9 +109,10 @@ def read_person_csvs(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
 
 
 def ingest_to_table(spark: SparkSession, records: DataFrame, out_dir: str,
-                    skip_years: Iterable[int] = persons.DEFAULT_SKIP_YEARS) -> dict:
+                    skip_years: Iterable[int] = persons.DEFAULT_SKIP_YEARS,
+                    mode: str = "errorifexists") -> dict:
     """Write kept years' person rows to ``<out_dir>/table`` partitioned by
-    year (replacing earlier output) and the coverage report to
+    year (``mode="overwrite"`` replaces earlier output) and the coverage report to
     ``<out_dir>/coverage``; log rows per file and year and the wanted
     columns each file lacks.
 
@@ -122,33 +123,35 @@ def ingest_to_table(spark: SparkSession, records: DataFrame, out_dir: str,
     """
     skip = list(skip_years)
     table = f"{out_dir}/table"
-    write_by_year(persons.ingest(records, skip), table)
+    write_by_year(persons.ingest(records, skip), table, mode)
     stats_rows = persons.file_stats(records).collect()
     stats = spark.createDataFrame(stats_rows, persons.file_stats(records).schema)
     for r in sorted(stats_rows, key=lambda r: (r["year"] or 0, r["source_file"])):
         log.info("person file %s (year %s): %d rows", r["source_file"], r["year"], r["rows"])
     for r in persons.rejects_from_stats(stats).collect():
         log.warning("person file %s lacks column %s", r["source_file"], r["missing_column"])
-    write_parquet(persons.coverage_from_stats(stats, skip), f"{out_dir}/coverage")
+    write_parquet(persons.coverage_from_stats(stats, skip), f"{out_dir}/coverage", mode)
     return {"table": spark.read.schema(persons.PERSON_SCHEMA).parquet(table),
             "coverage": spark.read.parquet(f"{out_dir}/coverage"),
             "file_stats": stats,
             "file_rejects": persons.rejects_from_stats(stats)}
 
 
-def clean_to_table(spark: SparkSession, loaded: DataFrame, out_dir: str) -> dict:
+def clean_to_table(spark: SparkSession, loaded: DataFrame, out_dir: str,
+                   mode: str = "errorifexists") -> dict:
     """Clean the loaded person table into ``<out_dir>/table`` (a folder apart
     from the input), with missing-value counts and summary statistics of
     both stages written beside it (``stage_profile``, one scan)."""
     table = f"{out_dir}/table"
-    write_by_year(persons.clean(loaded), table)
-    write_parquet(persons.stage_profile(loaded), f"{out_dir}/stage_profile")
+    write_by_year(persons.clean(loaded), table, mode)
+    write_parquet(persons.stage_profile(loaded), f"{out_dir}/stage_profile", mode)
     return {"table": spark.read.schema(persons.PERSON_SCHEMA).parquet(table),
             "stage_profile": spark.read.parquet(f"{out_dir}/stage_profile")}
 
 
 def subset_to_csv(spark: SparkSession, records: DataFrame, year: int, out_dir: str,
-                  wanted: Iterable[str] = persons.SUBSET_COLUMNS) -> dict:
+                  wanted: Iterable[str] = persons.SUBSET_COLUMNS,
+                  mode: str = "errorifexists") -> dict:
     """Export one year's wanted columns as a single header CSV of text.
 
     Wanted columns the input lacks are logged and left out.  Only the final
@@ -158,6 +161,6 @@ def subset_to_csv(spark: SparkSession, records: DataFrame, year: int, out_dir: s
     if missing:
         log.warning("person subset %s: wanted columns missing: %s", year, ", ".join(missing))
     path = f"{out_dir}/csv"
-    write_csv(df, path, single_file=True)
+    write_csv(df, path, single_file=True, mode=mode)
     schema = ", ".join(f"{c} string" for c in df.columns)
     return {"table": read_csv(spark, path, schema=schema), "missing": missing}

@@ -2,7 +2,8 @@
 
 Writes run in parallel by default: a single output file is only produced on
 request, and then only the final write runs in one task (``repartition(1)``
-keeps the upstream work spread out, unlike ``coalesce(1)``).
+keeps the upstream work spread out, unlike ``coalesce(1)``).  Writers never
+replace existing output unless the caller asks for ``mode="overwrite"``.
 """
 
 from __future__ import annotations
@@ -23,21 +24,21 @@ CSV_OPTIONS = {
 }
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   single_file: bool = False) -> None:
-    """Write Snappy Parquet, replacing earlier output by default."""
+    """Write Snappy Parquet (``mode="overwrite"`` replaces earlier output)."""
     if single_file:
         df = df.repartition(1)
     df.write.mode(mode).option("compression", "snappy").parquet(path)
 
 
-def write_by_year(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_by_year(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one Parquet folder per distinct year (``year=<y>``)."""
     df.write.mode(mode).partitionBy("year").parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
-              mode: str = "overwrite") -> None:
+              mode: str = "errorifexists") -> None:
     """Write CSV with a header row, keeping text exactly as written."""
     if single_file:
         df = df.repartition(1)

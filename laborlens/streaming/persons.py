@@ -7,7 +7,9 @@ consume it:
   table through the Parquet file sink, whose commit log and the checkpoint
   make a restarted job neither repeat nor skip a file;
 * ``status_count_stream`` keeps person counts per (year, state, status) in
-  checkpointed state and republishes the counts after every micro-batch.
+  checkpointed state and appends the counts that changed in each
+  micro-batch, tagged with the batch id; the newest row per key is the
+  current count (``read_status_counts``).
 
 Rows arriving months after their file carry their survey year, so they
 land in their own year; no watermark drops them.  The count state is keyed
@@ -73,21 +75,31 @@ def status_count_stream(spark: SparkSession, landing_dir: str, out_dir: str,
                         files_per_batch: int = 4, available_now: bool = True):
     """Maintain counts per (year, st, esr) while rows land.
 
-    Counts live in the checkpointed aggregation state.  After each
-    micro-batch the whole (small) count table is rewritten to ``out_dir``;
-    a replayed batch rewrites the same counts, so output stays exact across
-    restarts.
+    Counts live in the checkpointed aggregation state.  Each micro-batch
+    appends the keys whose counts changed, with their new totals and the
+    batch id, to ``out_dir``; nothing is ever rewritten.  A batch replayed
+    after a failure appends the same totals under the same id, so reading
+    the newest row per key stays exact across restarts.
     """
     counts = status_counts(person_stream(spark, landing_dir, schema, files_per_batch),
                            skip_years)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*COUNT_COLUMNS).write.mode("overwrite").parquet(out_dir)
+        (batch.select(*COUNT_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
+         .write.mode("append").parquet(out_dir))
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
         query.awaitTermination()
     return query
+
+
+def read_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current counts: the newest published total of each (year, st, esr)."""
+    updates = spark.read.parquet(out_dir)
+    return (updates.groupBy("year", "st", "esr")
+            .agg(F.max_by("persons", "batch_id").alias("persons"))
+            .select(*COUNT_COLUMNS))

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from laborlens.plans import persons
 from laborlens.sources import person_files
 
@@ -63,8 +65,12 @@ def test_ingest_writes_table_and_reports(spark, tmp_dir):
     assert cov[2020].loaded is False and cov[None].row_count == 4 and cov[None].file_count == 3
     rejects = {(r.source_file, r.missing_column) for r in out["file_rejects"].collect()}
     assert ("pums/2019/a.csv", "wkw") in rejects and ("pums/2021/b.csv", "st") in rejects
-    # Rerunning replaces the table rather than appending to it.
-    again = person_files.ingest_to_table(spark, _records(spark), os.path.join(tmp_dir, "persons"))
+    # A rerun into the same folder is refused unless replacing is asked for,
+    # and then it replaces the table rather than appending to it.
+    with pytest.raises(Exception):
+        person_files.ingest_to_table(spark, _records(spark), os.path.join(tmp_dir, "persons"))
+    again = person_files.ingest_to_table(spark, _records(spark), os.path.join(tmp_dir, "persons"),
+                                         mode="overwrite")
     assert again["table"].count() == 3
 
 

@@ -59,6 +59,6 @@ def test_ingest_and_counts_survive_restart(spark, tmp_dir):
     expected = persons.ingest(records)
     assert_same_rows([tuple(r) for r in got.select(*expected.columns).collect()],
                      [tuple(r) for r in expected.collect()], label="ingest")
-    counts = spark.read.parquet(os.path.join(tmp_dir, "counts"))
+    counts = stream.read_status_counts(spark, os.path.join(tmp_dir, "counts"))
     assert_same_rows([tuple(r) for r in counts.collect()],
                      [tuple(r) for r in stream.status_counts(records).collect()], label="counts")
