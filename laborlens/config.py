@@ -31,6 +31,9 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
@@ -38,19 +41,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without it is an error, because a machine-local folder is not
     visible to other executors.
     """
-    root = _conf(spark, CHECKPOINT_KEY)
+    sc = spark.sparkContext
+    root = _conf(spark, CHECKPOINT_KEY) or _LOCAL_ROOTS.get(sc.applicationId)
     if root is None:
-        sc = spark.sparkContext
-        current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-        if current:
-            return current
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage")
         root = tempfile.mkdtemp(prefix="laborlens-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        _LOCAL_ROOTS[sc.applicationId] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -4,7 +4,6 @@ test tables named by the TEST_DATA_DIR environment variable."""
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,14 +11,12 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="run-")
     session = (SparkSession.builder.master("local[*]")
                .appName("laborlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
