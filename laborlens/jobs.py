@@ -317,17 +317,19 @@ def wage_sample_rows(spark: SparkSession, data_dir: str, seed: int | None = None
 
 # ---------------------------------------------------------------- model
 
-def _joined_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def _joined_features(spark: SparkSession, data_dir: str,
+                     counts: modeling.JoinCounts | None = None) -> DataFrame:
     profile = persons.state_profile(_cleaned(spark, data_dir), exact=True)
     return modeling.joined_features(_integrated_rows(spark, data_dir), _macro(spark, data_dir),
-                                    profile)
+                                    profile, counts)
 
 
 def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled model input with ``row_id``, stored once per call."""
-    joined = _joined_features(spark, data_dir)
+    counts = modeling.JoinCounts()
+    joined = _joined_features(spark, data_dir, counts)
     filled = ml.impute_medians(joined, modeling.IMPUTED_FEATURES)
-    modeling.report_join_counts(joined)
+    counts.report()
     return _persist_parquet(spark, filled, "model_input")
 
 
@@ -362,19 +364,25 @@ def random_split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train(spark: SparkSession, data_dir: str, numeric: list[str], by_group: bool,
            name: str, save: bool) -> DataFrame:
+    """Fit, score the held-out side, and write predictions and a report.
+
+    The run folder holds ``predictions`` (with ``row_id``) and ``report``:
+    train and test row counts, test R-squared and MAE, and for a grouped
+    split the held-out (year, state) pairs.
+    """
+    run = new_run_dir(spark, name)
     features = _feature_rows(spark, data_dir)
     model, pred, table = modeling.train_and_score(features, numeric, by_group)
     if save:
         model.write().save(new_version_dir(model_dir(spark, data_dir, name)))
-    out = _persist_parquet(spark, modeling.prediction_columns(pred, keep_id=True), name)
-    m = ml.regression_metrics(out).first()
-    sizes = {r["split"]: r["n"] for r in table.groupBy("split")
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
-    log.info("%s: train rows %s, test rows %s, test r2 %s, test mae %s",
-             name, sizes.get("train", 0), sizes.get("test", 0), m["r2"], m["mae"])
-    if by_group:
-        held = table.filter(F.col("split") == "test").select("year", "state_fips").distinct()
-        log.info("%s: held-out state-years %s", name, held.count())
+    write_parquet(modeling.prediction_columns(pred, keep_id=True), f"{run}/predictions")
+    out = spark.read.parquet(f"{run}/predictions")
+    report = modeling.training_report(table, out, by_group)
+    write_parquet(report, f"{run}/report")
+    r = spark.read.parquet(f"{run}/report").first()
+    log.info("%s: train rows %s, test rows %s, test r2 %s, test mae %s%s", name, r["train_rows"],
+             r["test_rows"], r["r2"], r["mae"],
+             f", held-out state-years {len(r['held_out'])}" if by_group else "")
     return out
 
 

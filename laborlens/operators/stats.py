@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,42 +36,40 @@ def value_counts(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _bucket(value: Column, lo: float, hi: float) -> Column:
-    span = float(hi) - float(lo)
-    if span <= 0:
-        return F.lit(0)
-    return F.least(F.floor((value - F.lit(float(lo))) / F.lit(span) * RANK_BUCKETS),
-                   F.lit(RANK_BUCKETS - 1)).cast("int")
-
-
-def rank_table(counts: DataFrame, lo: float, hi: float, out: str) -> DataFrame:
+def rank_table(counts: DataFrame, out: str) -> DataFrame:
     """Average rank of each distinct value from ``(value, n)`` counts.
 
-    The values are cut into equal-width buckets between ``lo`` and ``hi``.
-    Bucket totals (at most ``RANK_BUCKETS`` numbers) give each bucket's
-    offset; a window inside each bucket gives the running count.  No task
-    ever sorts all values, and ties share the mean of their positions.
+    The distinct values are cut into up to ``RANK_BUCKETS`` buckets at their
+    approximate quantiles, so every bucket holds a similar share of them
+    whatever the distribution.  Bucket totals (one number per bucket) give
+    each bucket's offset, and a window inside each bucket gives the running
+    count: no task ever sorts all values.  Ties share the mean of their
+    positions.
     """
-    counts = counts.withColumn("bucket", _bucket(F.col("value"), lo, hi))
-    totals = dict(counts.groupBy("bucket").agg(F.sum("n").alias("t")).collect())
+    probs = [i / RANK_BUCKETS for i in range(1, RANK_BUCKETS)]
+    cuts = sorted(set(counts.approxQuantile("value", probs, 1.0 / (4 * RANK_BUCKETS))))
+    splits = [float("-inf")] + [c for c in cuts if math.isfinite(c)] + [float("inf")]
+    splits = sorted(set(splits))
+    bucketed = Bucketizer(splits=splits, inputCol="value", outputCol="b").transform(
+        counts.withColumn("value", F.col("value").cast("double")))
+    bucketed = bucketed.withColumn("bucket", F.col("b").cast("int")).drop("b")
+    totals = dict(bucketed.groupBy("bucket").agg(F.sum("n").alias("t")).collect())
     running, offsets = 0, []
-    for b in range(RANK_BUCKETS):
+    for b in range(len(splits) - 1):
         offsets.append(running)
         running += totals.get(b, 0)
     offset = F.array(*[F.lit(o) for o in offsets])[F.col("bucket")]
     within = Window.partitionBy("bucket").orderBy("value")
     before = offset + F.sum("n").over(within) - F.col("n")
-    return counts.select("value", (before + (F.col("n") + 1) / 2.0).alias(out))
+    return bucketed.select("value", (before + (F.col("n") + 1) / 2.0).alias(out))
 
 
 def average_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
     """Add ``out``: the 1-based rank of ``col``, ties sharing the mean of
     their positions (NULL where ``col`` is NULL)."""
     counts = value_counts(df, col)
-    b = counts.agg(F.min("value").alias("lo"), F.max("value").alias("hi")).first()
-    if b["lo"] is None:
-        return df.withColumn(out, F.lit(None).cast("double"))
-    ranks = rank_table(counts, b["lo"], b["hi"], out).withColumnRenamed("value", col)
+    ranks = rank_table(counts, out).withColumnRenamed("value", col)
+    ranks = checked_broadcast(ranks.withColumn(col, F.col(col).cast(df.schema[col].dataType)))
     return df.join(ranks, col, "left")
 
 
@@ -87,14 +86,15 @@ def correlations(df: DataFrame, x: str, y: str) -> DataFrame:
         df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
         .groupBy(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
         .agg(F.count(F.lit(1)).alias("n")))
-    b = pairs.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
-    if b[0] is None:
+    if pairs.isEmpty():
         return pairs.sparkSession.createDataFrame(
             [(0, None, None)], "n bigint, pearson double, spearman double")
-    rx = rank_table(pairs.groupBy(F.col("x").alias("value")).agg(F.sum("n").alias("n")),
-                    b[0], b[1], "rx").withColumnRenamed("value", "x")
-    ry = rank_table(pairs.groupBy(F.col("y").alias("value")).agg(F.sum("n").alias("n")),
-                    b[2], b[3], "ry").withColumnRenamed("value", "y")
+    rx = checked_broadcast(rank_table(
+        pairs.groupBy(F.col("x").alias("value")).agg(F.sum("n").alias("n")), "rx")
+        .withColumnRenamed("value", "x"))
+    ry = checked_broadcast(rank_table(
+        pairs.groupBy(F.col("y").alias("value")).agg(F.sum("n").alias("n")), "ry")
+        .withColumnRenamed("value", "y"))
     ranked = pairs.join(rx, "x").join(ry, "y")
     return ranked.agg(F.sum("n").alias("n"),
                       weighted_pearson("x", "y", "n").alias("pearson"),

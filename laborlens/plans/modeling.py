@@ -39,48 +39,56 @@ SPLIT_SEED = 42
 SPLIT_WEIGHTS = (0.8, 0.2)
 
 
-def joined_features(integrated: DataFrame, macro: DataFrame, profile: DataFrame) -> DataFrame:
-    """Integrated rows with label, macro and person features, before filling.
+class JoinCounts:
+    """Row counts observed before and after each feature join.
 
-    Both joins are left joins on unique keys, so the row count never changes;
-    the counts before and after each join are reported through observations
-    once the table is first computed.
+    The counts are gathered by the first action that computes the joined
+    table (no extra pass) and read with ``report()`` afterwards.
     """
-    from pyspark.sql import Observation
 
-    obs = [Observation(f"rows_{i}") for i in range(3)]
-    base = integrated.observe(obs[0], F.count(F.lit(1)).alias("rows"))
+    NAMES = ("integrated", "after_macro_join", "after_profile_join")
+
+    def __init__(self):
+        from pyspark.sql import Observation
+
+        self.observations = [Observation(f"feature_rows_{n}") for n in self.NAMES]
+
+    def observe(self, df: DataFrame, step: int) -> DataFrame:
+        return df.observe(self.observations[step], F.count(F.lit(1)).alias("rows"))
+
+    def report(self) -> dict[str, int]:
+        counts = {n: o.get.get("rows") for n, o in zip(self.NAMES, self.observations)}
+        log.info("feature table rows: %s", counts)
+        return counts
+
+
+def joined_features(integrated: DataFrame, macro: DataFrame, profile: DataFrame,
+                    counts: JoinCounts | None = None) -> DataFrame:
+    """Integrated rows with label, macro and person features, before filling.
+
+    Both joins are left joins on unique keys, so the row count never
+    changes; pass ``counts`` to observe it before and after each join.
+    """
+    counts = counts or JoinCounts()
+    base = counts.observe(integrated, 0)
     m = checked_broadcast(macro.select("year", *MACRO_FEATURES))
-    with_macro = base.join(m, "year", "left").observe(obs[1], F.count(F.lit(1)).alias("rows"))
+    with_macro = counts.observe(base.join(m, "year", "left"), 1)
     p = checked_broadcast(profile.select("year", "state_fips", *PERSON_FEATURES))
-    joined = (with_macro.join(p, ["year", "state_fips"], "left")
-              .observe(obs[2], F.count(F.lit(1)).alias("rows")))
+    joined = counts.observe(with_macro.join(p, ["year", "state_fips"], "left"), 2)
     extra = ["row_id"] if "row_id" in integrated.columns else []
-    out = joined.select(
+    return joined.select(
         "year", "state_fips", "occ_code",
         F.col("state_unemployment_rate").cast("double").alias("label"),
         *[F.col(c).cast("double").alias(c) for c in LABOR_FEATURES + IMPUTED_FEATURES],
         *extra)
-    out._laborlens_observations = obs
-    return out
-
-
-def report_join_counts(df: DataFrame) -> dict[str, int]:
-    """Row counts before and after each feature join, once computed."""
-    obs = getattr(df, "_laborlens_observations", None)
-    if not obs:
-        return {}
-    names = ["integrated", "after_macro_join", "after_profile_join"]
-    counts = {n: o.get.get("rows") for n, o in zip(names, obs)}
-    log.info("feature table rows: %s", counts)
-    return counts
 
 
 def feature_table(integrated: DataFrame, macro: DataFrame, profile: DataFrame) -> DataFrame:
     """The model input with medians filled (raises on an all-missing feature)."""
-    joined = joined_features(integrated, macro, profile)
+    counts = JoinCounts()
+    joined = joined_features(integrated, macro, profile, counts)
     filled = ml.impute_medians(joined, IMPUTED_FEATURES)
-    report_join_counts(joined)
+    counts.report()
     return filled
 
 
@@ -106,3 +114,18 @@ def train_and_score(features: DataFrame, numeric: list[str], by_group: bool = Fa
 def prediction_columns(pred: DataFrame, keep_id: bool = False) -> DataFrame:
     extra = ["row_id"] if keep_id and "row_id" in pred.columns else []
     return pred.select(*PREDICTION_COLUMNS, *extra)
+
+
+def training_report(table: DataFrame, predictions: DataFrame, by_group: bool) -> DataFrame:
+    """One row: train and test rows, test R-squared and MAE, and (grouped
+    split) the sorted held-out ``year:state`` pairs."""
+    m = ml.regression_metrics(predictions).first()
+    test = F.col("split") == "test"
+    pair = F.concat_ws(":", F.col("year").cast("string"), F.col("state_fips"))
+    held = (F.sort_array(F.collect_set(F.when(test, pair))) if by_group
+            else F.array().cast("array<string>"))
+    return table.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
+                     F.count_if(test).alias("test_rows"),
+                     F.lit(m["r2"]).cast("double").alias("r2"),
+                     F.lit(m["mae"]).cast("double").alias("mae"),
+                     held.alias("held_out"))

@@ -72,3 +72,11 @@ def test_histogram_counts_sum_to_rows(spark):
     per = {r.g: r.c for r in h.groupBy("g").agg(F.sum("count").alias("c")).collect()}
     assert per["a"] + per["b"] == len(vals)
     assert h.count() == 60
+
+
+def test_ranks_with_extreme_outlier(spark):
+    vals = [float(i % 500) for i in range(4000)] + [1e12, -1e12]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v double")
+    got = {r.id: r.r for r in stats.average_ranks(df, "v", "r").collect()}
+    expected = pd.Series(vals).rank(method="average")
+    assert all(got[i] == pytest.approx(expected[i]) for i in range(len(vals)))

@@ -239,3 +239,31 @@ def test_missing_feature_is_named(spark):
     filled = ml.impute_medians(df.withColumn("b", F.lit(5.0)), ["a", "b"]).collect()
     assert all(r.b == 5.0 for r in filled)
     assert not math.isnan(filled[0].a)
+
+
+def test_feature_joins_keep_row_count(spark):
+    from laborlens.plans import modeling
+    integrated = spark.createDataFrame(
+        [(2019, "01", 10, 9, 1, 10.0, "11-1011", "t", 5.0, 1.0, 2.0, 1.0, 3.0, 7),
+         (2019, "01", 10, 9, 1, 10.0, "11-1011", "t", None, 1.0, 2.0, 1.0, 3.0, 8),
+         (2021, "02", 10, 9, 1, 10.0, None, "t", 6.0, 1.0, 2.0, 1.0, 3.0, 9)],
+        "year int, state_fips string, total_labor_force bigint, total_employed bigint, "
+        "total_unemployed bigint, state_unemployment_rate double, occ_code string, "
+        "occ_title string, tot_emp double, a_mean double, a_median double, a_pct10 double, "
+        "a_pct90 double, row_id long")
+    macro = spark.createDataFrame([(2019, 3.0, 2.0, 1.0)],
+                                  "year int, eci_pct_change double, cpi_inflation_pct double, "
+                                  "real_wage_growth double")
+    profile = spark.createDataFrame(
+        [(2019, "01", 5, 40.0, 40.0, 0.5, 0.1, 0.6, 0.05, 1000.0, 900.0)],
+        "year int, state_fips string, acs_population bigint, acs_mean_age double, "
+        "acs_median_age double, acs_share_bach_plus double, acs_share_disabled double, "
+        "acs_labor_force_rate double, acs_unemp_rate_pums double, acs_mean_wage double, "
+        "acs_median_wage double")
+    counts = modeling.JoinCounts()
+    joined = modeling.joined_features(integrated, macro, profile, counts)
+    filled = ml.impute_medians(joined, modeling.IMPUTED_FEATURES)
+    assert counts.report() == {"integrated": 3, "after_macro_join": 3, "after_profile_join": 3}
+    rows = filled.collect()
+    assert len(rows) == 3 and all(r.acs_population == 5.0 and r.eci_pct_change == 3.0 for r in rows)
+    assert sorted(r.tot_emp for r in rows) == [5.0, 5.0, 6.0]
