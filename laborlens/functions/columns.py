@@ -99,8 +99,8 @@ def major_group(occ_code) -> Column:
 
 def rate(numerator, denominator) -> Column:
     """``100 * numerator / denominator``; NULL when the denominator is 0."""
-    return F.try_divide(_col(numerator).cast("double"),
-                        _col(denominator).cast("double")) * F.lit(100.0)
+    return F.try_divide(F.lit(100.0) * _col(numerator).cast("double"),
+                        _col(denominator).cast("double"))
 
 
 def real_growth(nominal, inflation) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlens.config import checked_broadcast
-from laborlens.functions.columns import county_key, pad_code, to_int, to_number
+from laborlens.functions.columns import county_key, pad_code, rate, to_int, to_number
 from laborlens.sources.grids import is_blank_row, sheet_records
 
 COUNTY_HEADER_ROW = 1
@@ -72,9 +72,7 @@ def state_totals(counties: DataFrame) -> DataFrame:
         F.coalesce(F.sum("unemployed"), F.lit(0)).alias("total_unemployed"),
     )
     return sums.withColumn(
-        "state_unemployment_rate",
-        F.try_divide(F.lit(100.0) * F.col("total_unemployed"),
-                     F.col("total_labor_force").cast("double")),
+        "state_unemployment_rate", rate("total_unemployed", "total_labor_force"),
     ).select(*STATE_COLUMNS)
 
 

@@ -12,7 +12,6 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from laborlens.config import read_table
 from laborlens.operators import model as ml
