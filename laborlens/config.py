@@ -14,12 +14,12 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "spark.laborlens.outputDir"
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
-# Upper bound, in rows, for a table that may be shipped to every task.
+# Upper bound, in rows, for a table that may be shipped to every task
+# (see ``laborlens.operators.joins.join_small``).
 BROADCAST_ROW_LIMIT = 100_000
 
 
@@ -92,20 +92,6 @@ def latest_version_dir(spark: SparkSession, base: str) -> str | None:
     return f"{base}/{names[-1]}" if names else None
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``limit`` rows.
-
-    At most ``limit + 1`` rows are fetched (what a broadcast would gather
-    anyway).  Within the limit the rows become a local table that is
-    broadcast, so the small side is computed exactly once; past the limit
-    ``df`` is returned unchanged and Spark plans a shuffle join instead.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a table that several passes will read.
 

@@ -1,0 +1,37 @@
+"""Joins against a side that is usually small.
+
+``join_small`` broadcasts the small side when it provably holds at most
+``limit`` rows (at most ``limit + 1`` rows are fetched to check).  Past the
+limit it does not fall back to a plain shuffle join, where one key holding
+a third of the big side would land in a single task: the big side's rows
+get a random salt in ``[0, salts)`` and the small side is replicated once
+per salt, so every key's rows spread over ``salts`` tasks.  Each big row
+meets exactly one copy of its match, so the result equals the plain join.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from laborlens.config import BROADCAST_ROW_LIMIT
+
+SALTS = 32
+_SALT = "_join_salt"
+
+
+def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
+               limit: int = BROADCAST_ROW_LIMIT, salts: int = SALTS) -> DataFrame:
+    """``big.join(small, on, how)`` for ``how`` in inner, left, left_semi and
+    left_anti, broadcasting ``small`` when it is within ``limit`` rows and
+    salting the keys otherwise."""
+    keys = [on] if isinstance(on, str) else list(on)
+    rows = small.limit(limit + 1).collect()
+    if len(rows) <= limit:
+        local = small.sparkSession.createDataFrame(rows, small.schema)
+        return big.join(F.broadcast(local), keys, how)
+    salted_big = big.withColumn(_SALT, F.floor(F.rand(seed=17) * salts).cast("int"))
+    salted_small = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_big.join(salted_small, keys + [_SALT], how).drop(_SALT)

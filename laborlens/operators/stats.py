@@ -16,7 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laborlens.config import checked_broadcast, materialize
+from laborlens.config import materialize
+from laborlens.operators.joins import join_small
 
 RANK_BUCKETS = 1024
 
@@ -69,8 +70,8 @@ def average_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
     their positions (NULL where ``col`` is NULL)."""
     counts = value_counts(df, col)
     ranks = rank_table(counts, out).withColumnRenamed("value", col)
-    ranks = checked_broadcast(ranks.withColumn(col, F.col(col).cast(df.schema[col].dataType)))
-    return df.join(ranks, col, "left")
+    ranks = ranks.withColumn(col, F.col(col).cast(df.schema[col].dataType))
+    return join_small(df, ranks, col, "left")
 
 
 def correlations(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -89,13 +90,11 @@ def correlations(df: DataFrame, x: str, y: str) -> DataFrame:
     if pairs.isEmpty():
         return pairs.sparkSession.createDataFrame(
             [(0, None, None)], "n bigint, pearson double, spearman double")
-    rx = checked_broadcast(rank_table(
-        pairs.groupBy(F.col("x").alias("value")).agg(F.sum("n").alias("n")), "rx")
-        .withColumnRenamed("value", "x"))
-    ry = checked_broadcast(rank_table(
-        pairs.groupBy(F.col("y").alias("value")).agg(F.sum("n").alias("n")), "ry")
-        .withColumnRenamed("value", "y"))
-    ranked = pairs.join(rx, "x").join(ry, "y")
+    rx = rank_table(pairs.groupBy(F.col("x").alias("value")).agg(F.sum("n").alias("n")),
+                    "rx").withColumnRenamed("value", "x")
+    ry = rank_table(pairs.groupBy(F.col("y").alias("value")).agg(F.sum("n").alias("n")),
+                    "ry").withColumnRenamed("value", "y")
+    ranked = join_small(join_small(pairs, rx, "x"), ry, "y")
     return ranked.agg(F.sum("n").alias("n"),
                       weighted_pearson("x", "y", "n").alias("pearson"),
                       weighted_pearson("rx", "ry", "n").alias("spearman"))
@@ -214,16 +213,15 @@ def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
                      F.col("n")).alias("q"))
     quart = quart.select(by, "n_values", F.col("q")[0].alias("q1"),
                          F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-    quart = checked_broadcast(quart)
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - 1.5 * iqr
     high_fence = F.col("q3") + 1.5 * iqr
     v = F.col("value").cast("double")
-    whiskers = counts.join(quart, by).groupBy(by).agg(
+    whiskers = join_small(counts, quart, by).groupBy(by).agg(
         F.min(F.when(v >= low_fence, v)).alias("whisker_low"),
         F.max(F.when(v <= high_fence, v)).alias("whisker_high"),
         F.sum(F.when((v < low_fence) | (v > high_fence), F.col("n")).otherwise(0))
         .alias("outlier_count"))
-    return quart.join(whiskers, by).select(
+    return join_small(whiskers, quart, by).select(
         by, "n_values", "q1", "median", "q3", "whisker_low", "whisker_high",
         F.col("outlier_count").cast("long").alias("outlier_count"))

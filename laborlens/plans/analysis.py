@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.codes import status_label
-from laborlens.config import checked_broadcast
+from laborlens.operators.joins import join_small
 from laborlens.functions.columns import major_group
 from laborlens.operators import stats
 
@@ -75,8 +75,8 @@ def top_major_group_wage_boxes(integrated: DataFrame, k: int = 10) -> DataFrame:
     """Median-wage box statistics for the ``k`` largest major groups."""
     rows = with_major_group(integrated)
     top = major_group_frequencies(integrated).filter(F.col("rank") <= k)
-    top = checked_broadcast(top.select("major_group", F.col("row_count").alias("n_rows")), k)
-    rows = rows.join(top, "major_group", "left_semi")
+    top = top.select("major_group", F.col("row_count").alias("n_rows"))
+    rows = join_small(rows, top, "major_group", "left_semi")
     boxes = stats.box_stats(rows, "a_median", "major_group")
     return (top.join(boxes, "major_group", "left")
             .select("major_group", "n_rows",
@@ -89,11 +89,9 @@ def top_major_group_wage_boxes(integrated: DataFrame, k: int = 10) -> DataFrame:
 
 def decode_labels(cleaned: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Cleaned persons with state name and employment-status label."""
-    names = checked_broadcast(state_codes.select(F.col("state_code").alias("st"),
-                                                 F.col("name").alias("state_name"))
-                              .dropDuplicates(["st"]))
-    return (cleaned.select("st", "esr", "agep", "year")
-            .join(names, "st", "left")
+    names = (state_codes.select(F.col("state_code").alias("st"), F.col("name").alias("state_name"))
+             .dropDuplicates(["st"]))
+    return (join_small(cleaned.select("st", "esr", "agep", "year"), names, "st", "left")
             .select("st", "esr", "agep", "year", "state_name",
                     status_label("esr").alias("status_label")))
 
@@ -111,10 +109,9 @@ def state_status_counts(cleaned: DataFrame, state_codes: DataFrame) -> DataFrame
     table meets the code table.
     """
     codes = (cleaned.groupBy("st", "esr").agg(F.count(F.lit(1)).alias("n")))
-    names = checked_broadcast(state_codes.select(F.col("state_code").alias("st"),
-                                                 F.col("name").alias("state_name"))
-                              .dropDuplicates(["st"]))
-    labelled = (codes.join(names, "st", "inner")
+    names = (state_codes.select(F.col("state_code").alias("st"), F.col("name").alias("state_name"))
+             .dropDuplicates(["st"]))
+    labelled = (join_small(codes, names, "st", "inner")
                 .withColumn("status_label", status_label("esr"))
                 .filter(F.col("state_name").isNotNull() & F.col("status_label").isNotNull()))
     return (labelled.groupBy("state_name", "status_label")

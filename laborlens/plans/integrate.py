@@ -1,8 +1,9 @@
 """State labor totals joined to occupational wages.
 
 The labor side has one row per state and year, a table whose size is bounded
-by states times years, so it is broadcast (behind a row-count check) and the
-large wage side is never shuffled for the join.
+by states times years, so it is broadcast (behind a row-count check, with a
+salted shuffle join beyond it) and the large wage side is never shuffled
+for the join.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborlens.config import checked_broadcast
+from laborlens.operators.joins import join_small
 
 INTEGRATED_COLUMNS = ["year", "state_fips", "total_labor_force", "total_employed",
                       "total_unemployed", "state_unemployment_rate", "occ_code",
@@ -21,8 +22,7 @@ ALL_OCCUPATIONS = "00-0000"
 def integrate(state_labor: DataFrame, wages: DataFrame) -> DataFrame:
     """One row per wage row with a state-year labor match, all-occupation
     totals removed (NULL codes stay).  Keeps ``row_id`` when ``wages`` has it."""
-    labor = checked_broadcast(state_labor)
-    joined = wages.join(labor, ["year", "state_fips"], "inner")
+    joined = join_small(wages, state_labor, ["year", "state_fips"], "inner")
     joined = joined.filter(~F.col("occ_code").eqNullSafe(F.lit(ALL_OCCUPATIONS)))
     extra = ["row_id"] if "row_id" in wages.columns else []
     return joined.select(*INTEGRATED_COLUMNS, *extra)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborlens.config import checked_broadcast
+from laborlens.operators.joins import join_small
 from laborlens.functions.columns import county_key, pad_code, rate, to_int, to_number
 from laborlens.sources.grids import is_blank_row, sheet_records
 
@@ -86,7 +86,6 @@ def county_counts(counties: DataFrame) -> DataFrame:
 
 def with_state_codes(states: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Attach abbreviation and name by two-digit state code (left join)."""
-    codes = checked_broadcast(state_codes.select("state_fips", "abbr", "name")
-                              .dropDuplicates(["state_fips"]))
-    return states.join(codes, "state_fips", "left").select(*STATE_COLUMNS, "abbr", "name")
+    codes = state_codes.select("state_fips", "abbr", "name").dropDuplicates(["state_fips"])
+    return join_small(states, codes, "state_fips", "left").select(*STATE_COLUMNS, "abbr", "name")
 

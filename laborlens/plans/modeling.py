@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborlens.config import checked_broadcast
+from laborlens.operators.joins import join_small
 from laborlens.operators import model as ml
 from laborlens.operators.sampling import hash_split
 from laborlens.plans.persons import PROFILE_FEATURES
@@ -71,10 +71,10 @@ def joined_features(integrated: DataFrame, macro: DataFrame, profile: DataFrame,
     """
     counts = counts or JoinCounts()
     base = counts.observe(integrated, 0)
-    m = checked_broadcast(macro.select("year", *MACRO_FEATURES))
-    with_macro = counts.observe(base.join(m, "year", "left"), 1)
-    p = checked_broadcast(profile.select("year", "state_fips", *PERSON_FEATURES))
-    joined = counts.observe(with_macro.join(p, ["year", "state_fips"], "left"), 2)
+    m = macro.select("year", *MACRO_FEATURES)
+    with_macro = counts.observe(join_small(base, m, "year", "left"), 1)
+    p = profile.select("year", "state_fips", *PERSON_FEATURES)
+    joined = counts.observe(join_small(with_macro, p, ["year", "state_fips"], "left"), 2)
     extra = ["row_id"] if "row_id" in integrated.columns else []
     return joined.select(
         "year", "state_fips", "occ_code",

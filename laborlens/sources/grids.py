@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborlens.config import checked_broadcast
+from laborlens.operators.joins import join_small
 from laborlens.functions.columns import strip
 
 GRID_COLUMNS = ("path", "row_no", "cells")
@@ -73,8 +73,7 @@ def sheet_records(grid: DataFrame, header_row: int, wanted: Mapping[str, str],
     layout = (sheet_extent(grid)
               .join(column_positions(header_cells(grid, header_row), wanted, key),
                     "path", "left"))
-    layout = checked_broadcast(layout)
-    data = (grid.join(layout, "path")
+    data = (join_small(grid, layout, "path")
             .filter((F.col("row_no") > header_row)
                     & (F.col("row_no") <= F.col("last_row") - skip_footer)))
     picked = [F.get(F.col("cells"), F.col(f"{name}_pos")).alias(name)

@@ -80,3 +80,16 @@ def test_ranks_with_extreme_outlier(spark):
     got = {r.id: r.r for r in stats.average_ranks(df, "v", "r").collect()}
     expected = pd.Series(vals).rank(method="average")
     assert all(got[i] == pytest.approx(expected[i]) for i in range(len(vals)))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_plain_join(spark, how):
+    from laborlens.operators.joins import join_small
+    # One key holds a third of the big side.
+    big = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50).alias("k"), "id")
+    small = spark.range(40).select((F.col("id") + 5).alias("k"), (F.col("id") * 10).alias("v"))
+    expected = sorted(tuple(r) for r in big.join(small, "k", how).collect())
+    broadcast = sorted(tuple(r) for r in join_small(big, small, "k", how).collect())
+    salted = sorted(tuple(r) for r in join_small(big, small, "k", how, limit=10, salts=8).collect())
+    assert broadcast == expected and salted == expected
