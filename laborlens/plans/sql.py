@@ -208,7 +208,6 @@ STATEMENTS["macro_indicators"] = _with(COST_CTE, PRICE_CTE) + """
  FROM growth g JOIN inflation i ON g.year = i.year AND i.category = 'All items'"""
 
 STATEMENTS["ingest_person_files"] = _with(PERSONS_CTE) + " SELECT * FROM loaded"
-STATEMENTS["incremental_person_ingest"] = STATEMENTS["ingest_person_files"]
 STATEMENTS["clean_persons"] = _with(PERSONS_CTE) + " SELECT * FROM cleaned"
 STATEMENTS["person_missing_counts"] = _with(PERSONS_CTE) + " " + _unpivot(
     "loaded", [f"'loaded' AS stage, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing, count(*) AS total"
@@ -257,8 +256,6 @@ STATEMENTS["state_status_counts"] = _with(PERSONS_CTE) + f"""
  SELECT c.name AS state_name, {_labels('p.esr')} AS status_label, count(*) AS persons
  FROM cleaned p JOIN state_codes c ON p.st = c.state_code
  WHERE c.name IS NOT NULL AND {_labels('p.esr')} IS NOT NULL GROUP BY 1, 2"""
-STATEMENTS["stream_state_status_counts"] = _with(PERSONS_CTE) + """
- SELECT year, st, esr, count(*) AS persons FROM cleaned GROUP BY year, st, esr"""
 _AGES = f"ages AS (SELECT agep, {_labels('esr')} AS status_label FROM cleaned WHERE agep IS NOT NULL AND {_labels('esr')} IS NOT NULL)"
 STATEMENTS["age_histogram_by_status"] = _with(PERSONS_CTE, _AGES, """
 b AS (SELECT min(agep) AS lo, max(agep) AS hi, (max(agep) - min(agep)) / 50.0 AS w FROM ages),
