@@ -267,3 +267,34 @@ def test_feature_joins_keep_row_count(spark):
     rows = filled.collect()
     assert len(rows) == 3 and all(r.acs_population == 5.0 and r.eci_pct_change == 3.0 for r in rows)
     assert sorted(r.tot_emp for r in rows) == [5.0, 5.0, 6.0]
+
+
+def test_workbook_rejects_name_the_first_missing_item(spark):
+    from laborlens.plans.rejects import workbook_rejects
+
+    def grid(rows):
+        return spark.createDataFrame([(p, i, r) for p, i, r in rows], GRID)
+
+    county = grid([("lau/a.xlsx", 0, ["t"]), ("lau/a.xlsx", 1, COUNTY_HEADER),
+                   ("lau/b.xlsx", 0, ["t"]), ("lau/b.xlsx", 1, ["LAUS Code", " Year "]),
+                   ("lau/c.xlsx", 0, ["only a title"])])
+    good_wage = ["AREA", "AREA_TITLE", "NAICS", "NAICS TITLE", "OCC CODE", "OCC_TITLE",
+                 "TOT_EMP", "A_MEAN", "A_MEDIAN", "A_PCT10", "A_PCT90"]
+    wage = grid([("oews/x_2019.xlsx", 0, good_wage),
+                 ("oews/x_2020.xlsx", 0, [h for h in good_wage if h != "A_MEDIAN"])])
+    cost = grid([("eci/e.xlsx", 3, ["Series ID", "Qtr1\n2015"]),
+                 ("eci/f.xlsx", 3, ["Code", "Qtr1\n2015"])])
+    prices = grid([("cpi/cpiw_201912.xlsx", 0, ["Indent Level", "Expenditure category",
+                                                "Relative importance", "Unadjusted percent change"]),
+                   ("cpi/cpiw_202012.xlsx", 0, ["Level", "Expenditure category"]),
+                   ("cpi/cpiw_202112.xlsx", 0, ["indent", "Expenditure category",
+                                                "Unadjusted percent change"])])
+    got = {r.path: (r.source, r.reason) for r in workbook_rejects(county, wage, cost, prices).collect()}
+    assert got == {
+        "lau/b.xlsx": ("county", "missing column: Labor Force"),
+        "lau/c.xlsx": ("county", "missing header row"),
+        "oews/x_2020.xlsx": ("wages", "missing column: A_MEDIAN"),
+        "eci/f.xlsx": ("cost_index", "missing column: Series ID"),
+        "cpi/cpiw_202012.xlsx": ("prices", "missing header row"),
+        "cpi/cpiw_202112.xlsx": ("prices", "missing column: importance"),
+    }
