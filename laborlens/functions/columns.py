@@ -67,7 +67,7 @@ def pad_code(c, width: int) -> Column:
 
     A trailing ``.0`` left by a float reading is removed first; NULL stays NULL.
     """
-    t = F.regexp_replace(_col(c), r"^\s+|(\.0+)?\s*$", "")
+    t = F.regexp_replace(_col(c), r"^\s+|(\.0)?\s*$", "")
     t = F.when(t != "", t)
     return F.lpad(t, F.greatest(F.length(t), F.lit(width)), "0")
 

@@ -19,7 +19,7 @@ def _int(x: str, t: str = "BIGINT") -> str:
 
 
 def _pad(x: str, w: int) -> str:
-    c = f"nullif(regexp_replace({_strip(x)}, '\\.0+$', ''), '')"
+    c = f"nullif(regexp_replace({_strip(x)}, '\\.0$', ''), '')"
     return f"lpad({c}, CAST(greatest(length({c}), {w}) AS INTEGER), '0')"
 
 

@@ -298,3 +298,8 @@ def test_workbook_rejects_name_the_first_missing_item(spark):
         "cpi/cpiw_202012.xlsx": ("prices", "missing header row"),
         "cpi/cpiw_202112.xlsx": ("prices", "missing column: importance"),
     }
+
+
+def test_only_one_trailing_zero_fraction_is_dropped(spark):
+    df = spark.createDataFrame([("1.0",), ("1.00",), (" 7 ",), ("",)], "a string")
+    assert [r[0] for r in df.select(pad_code("a", 2)).collect()] == ["01", "1.00", "07", None]
