@@ -93,3 +93,24 @@ def test_salted_join_equals_plain_join(spark, how):
     broadcast = sorted(tuple(r) for r in join_small(big, small, "k", how).collect())
     salted = sorted(tuple(r) for r in join_small(big, small, "k", how, limit=10, salts=8).collect())
     assert broadcast == expected and salted == expected
+
+
+def test_statistics_do_not_depend_on_partitioning(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice("abc"), float(rnd.randrange(60)), float(rnd.randrange(1000)))
+            for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    results = []
+    for frame in (df.coalesce(1), df.repartition(11), df.repartition(5, "g")):
+        results.append((
+            sorted(tuple(r) for r in stats.box_stats(frame, "x", "g").collect()),
+            sorted(tuple(r) for r in stats.histogram(frame, "x", 20, by="g").collect()),
+            [tuple(r) for r in stats.correlations(frame, "x", "y").collect()],
+            sorted(tuple(r) for r in stats.gaussian_kde(frame, "x", 50).collect()),
+        ))
+    first = results[0]
+    for other in results[1:]:
+        for a, b in zip(first, other):
+            assert len(a) == len(b)
+            for ra, rb in zip(a, b):
+                assert all(u == pytest.approx(v) for u, v in zip(ra, rb))
