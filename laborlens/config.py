@@ -69,9 +69,31 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Folder holding the saved versions of a model trained on ``data_dir``."""
-    key = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+def input_fingerprint(spark: SparkSession, data_dir: str, tables) -> str:
+    """A digest of the input tables' files (path, size, modification time),
+    read from directory metadata only; it changes whenever an input does."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for table in sorted(tables):
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{table}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            entries.append(f"{table}:missing")
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.md5("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
+
+def model_dir(spark: SparkSession, data_dir: str, name: str, tables=()) -> str:
+    """Folder holding the saved versions of a model trained on ``data_dir``;
+    with ``tables`` the folder is keyed by their fingerprint, so versions
+    trained on other or older inputs are never picked up."""
+    key = (input_fingerprint(spark, data_dir, tables) if tables
+           else hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:16])
     return f"{output_root(spark)}/models/{key}/{name}"
 
 
@@ -80,16 +102,20 @@ def new_version_dir(base: str) -> str:
     return f"{base}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_version_dir(spark: SparkSession, base: str) -> str | None:
-    """The newest version folder under ``base``, or None when there is none."""
+def latest_version_dir(spark: SparkSession, base: str, marker: str | None = None) -> str | None:
+    """The newest version folder under ``base`` (that holds ``marker``, a
+    relative path written last, when given), or None when there is none."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(base)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(path)
-                   if st.isDirectory() and st.getPath().getName().startswith("v"))
-    return f"{base}/{names[-1]}" if names else None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(path)
+                    if st.isDirectory() and st.getPath().getName().startswith("v")), reverse=True)
+    for name in names:
+        if marker is None or fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{name}/{marker}")):
+            return f"{base}/{name}"
+    return None
 
 
 def materialize(df: DataFrame) -> DataFrame:

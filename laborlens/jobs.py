@@ -362,59 +362,73 @@ def random_split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
         *modeling.FEATURE_TABLE_COLUMNS, "split")
 
 
-def _train(spark: SparkSession, data_dir: str, numeric: list[str], by_group: bool,
-           name: str, save: bool) -> DataFrame:
-    """Fit, score the held-out side, and write predictions and a report.
+MODEL_INPUTS = ("county_sheet_rows", "wage_sheet_rows", "cost_index_rows", "price_index_rows",
+                "person_records", "state_codes")
+DONE_MARKER = "report/_SUCCESS"
+
 
-    The run folder holds ``predictions`` (with ``row_id``) and ``report``:
-    train and test row counts, test R-squared and MAE, and for a grouped
-    split the held-out (year, state) pairs.
+def _train(spark: SparkSession, data_dir: str, numeric: list[str], by_group: bool,
+           name: str) -> DataFrame:
+    """Fit, score the held-out side, and store a new model version.
+
+    Each version folder (keyed by the inputs' fingerprint) holds ``model``,
+    ``predictions`` (with ``row_id``) and ``report``: train and test row
+    counts, test R-squared and MAE, and for a grouped split the held-out
+    (year, state) pairs.  The report is written last and marks the version
+    complete.
     """
-    run = new_run_dir(spark, name)
+    version = new_version_dir(model_dir(spark, data_dir, name, MODEL_INPUTS))
     features = _feature_rows(spark, data_dir)
     model, pred, table = modeling.train_and_score(features, numeric, by_group)
-    if save:
-        model.write().save(new_version_dir(model_dir(spark, data_dir, name)))
-    write_parquet(modeling.prediction_columns(pred, keep_id=True), f"{run}/predictions")
-    out = spark.read.parquet(f"{run}/predictions")
-    report = modeling.training_report(table, out, by_group)
-    write_parquet(report, f"{run}/report")
-    r = spark.read.parquet(f"{run}/report").first()
+    model.write().save(f"{version}/model")
+    write_parquet(modeling.prediction_columns(pred, keep_id=True), f"{version}/predictions")
+    out = spark.read.parquet(f"{version}/predictions")
+    write_parquet(modeling.training_report(table, out, by_group), f"{version}/report")
+    r = spark.read.parquet(f"{version}/report").first()
     log.info("%s: train rows %s, test rows %s, test r2 %s, test mae %s%s", name, r["train_rows"],
              r["test_rows"], r["r2"], r["mae"],
              f", held-out state-years {len(r['held_out'])}" if by_group else "")
     return out
 
 
+def _latest_model_version(spark: SparkSession, data_dir: str) -> str:
+    """Newest complete unemployment-model version for these inputs, training
+    one first when there is none."""
+    base = model_dir(spark, data_dir, UNEMPLOYMENT_MODEL, MODEL_INPUTS)
+    version = latest_version_dir(spark, base, DONE_MARKER)
+    if version is None:
+        _train(spark, data_dir, modeling.FULL_FEATURES, False, UNEMPLOYMENT_MODEL)
+        version = latest_version_dir(spark, base, DONE_MARKER)
+    return version
+
+
 def train_unemployment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees on all features; held-out predictions and residuals."""
-    return _train(spark, data_dir, modeling.FULL_FEATURES, False, UNEMPLOYMENT_MODEL,
-                  True).select(*modeling.PREDICTION_COLUMNS)
+    return _train(spark, data_dir, modeling.FULL_FEATURES, False,
+                  UNEMPLOYMENT_MODEL).select(*modeling.PREDICTION_COLUMNS)
 
 
 def train_model_without_person_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same model without the nine person features."""
-    return _train(spark, data_dir, modeling.NO_PERSON_FEATURES, False, "no_person_model",
-                  False).select(*modeling.PREDICTION_COLUMNS)
+    return _train(spark, data_dir, modeling.NO_PERSON_FEATURES, False,
+                  "no_person_model").select(*modeling.PREDICTION_COLUMNS)
 
 
 def train_model_grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model with whole state-years held out and labor totals removed."""
-    return _train(spark, data_dir, modeling.NO_LABOR_FEATURES, True, "grouped_split_model",
-                  False).select(*modeling.PREDICTION_COLUMNS)
+    return _train(spark, data_dir, modeling.NO_LABOR_FEATURES, True,
+                  "grouped_split_model").select(*modeling.PREDICTION_COLUMNS)
 
 
 def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the saved unemployment model to every model row."""
-    base = model_dir(spark, data_dir, UNEMPLOYMENT_MODEL)
-    if latest_version_dir(spark, base) is None:
-        train_unemployment_model(spark, data_dir)
-    model = PipelineModel.load(latest_version_dir(spark, base))
+    model = PipelineModel.load(f"{_latest_model_version(spark, data_dir)}/model")
     return ml.score(model, _feature_rows(spark, data_dir)).select(*modeling.PREDICTION_COLUMNS)
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _train(spark, data_dir, modeling.FULL_FEATURES, False, UNEMPLOYMENT_MODEL, True)
+    """Held-out predictions of the newest unemployment model for these inputs."""
+    return spark.read.parquet(f"{_latest_model_version(spark, data_dir)}/predictions")
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

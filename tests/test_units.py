@@ -303,3 +303,14 @@ def test_workbook_rejects_name_the_first_missing_item(spark):
 def test_only_one_trailing_zero_fraction_is_dropped(spark):
     df = spark.createDataFrame([("1.0",), ("1.00",), (" 7 ",), ("",)], "a string")
     assert [r[0] for r in df.select(pad_code("a", 2)).collect()] == ["01", "1.00", "07", None]
+
+
+def test_input_fingerprint_tracks_inputs(spark, tmp_dir):
+    import os
+    from laborlens.config import input_fingerprint
+    data = os.path.join(tmp_dir, "data")
+    spark.range(5).write.parquet(os.path.join(data, "a.parquet"))
+    first = input_fingerprint(spark, data, ["a", "b"])
+    assert first == input_fingerprint(spark, data, ["b", "a"])
+    spark.range(7).write.mode("append").parquet(os.path.join(data, "a.parquet"))
+    assert input_fingerprint(spark, data, ["a", "b"]) != first
