@@ -384,6 +384,7 @@ def _train(spark: SparkSession, data_dir: str, numeric: list[str], by_group: boo
     write_parquet(modeling.prediction_columns(pred, keep_id=True), f"{version}/predictions")
     out = spark.read.parquet(f"{version}/predictions")
     write_parquet(modeling.training_report(table, out, by_group), f"{version}/report")
+    table.unpersist()
     r = spark.read.parquet(f"{version}/report").first()
     log.info("%s: train rows %s, test rows %s, test r2 %s, test mae %s%s", name, r["train_rows"],
              r["test_rows"], r["r2"], r["mae"],

@@ -134,7 +134,7 @@ def histogram(df: DataFrame, col: str, bins: int, by: str | None = None,
     returned, empty bins with count 0; a constant column has one bin.
     """
     keys = [by] if by else []
-    counts = value_counts(df, col, keys).cache()
+    counts = materialize(value_counts(df, col, keys))
     bounds = counts.agg(F.min("value").alias("lo"), F.max("value").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None:
@@ -168,7 +168,7 @@ def gaussian_kde(df: DataFrame, col: str, points: int = 200,
     adds its weighted kernel to the fixed grid of ``points`` positions, and
     the contributions are summed per grid point.
     """
-    counts = value_counts(df, col).cache()
+    counts = materialize(value_counts(df, col))
     s = counts.agg(F.sum("n").alias("n"),
                    (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"),
                    F.min("value").alias("lo"), F.max("value").alias("hi")).first()
@@ -206,7 +206,7 @@ def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     Returns ``by``, ``n_values``, ``q1``, ``median``, ``q3``, ``whisker_low``,
     ``whisker_high`` and ``outlier_count``.
     """
-    counts = value_counts(df, col, [by]).cache()
+    counts = materialize(value_counts(df, col, [by]))
     quart = counts.groupBy(by).agg(
         F.sum("n").alias("n_values"),
         F.percentile(F.col("value").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),

@@ -115,12 +115,13 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str,
         return parquet("model_feature_table")
 
     def train() -> DataFrame:
-        model, pred, _ = modeling.train_and_score(parquet("model_feature_table"),
-                                                  modeling.FULL_FEATURES)
+        model, pred, table = modeling.train_and_score(parquet("model_feature_table"),
+                                                      modeling.FULL_FEATURES)
         writer = model.write().overwrite() if replace else model.write()
         writer.save(path("models/unemployment_model"))
         write_parquet(modeling.prediction_columns(pred, keep_id=True),
                       path("train_unemployment_model"), mode)
+        table.unpersist()
         return parquet("train_unemployment_model")
 
     def metrics() -> DataFrame:
