@@ -151,16 +151,18 @@ def clean_to_table(spark: SparkSession, loaded: DataFrame, out_dir: str,
 
 def subset_to_csv(spark: SparkSession, records: DataFrame, year: int, out_dir: str,
                   wanted: Iterable[str] = persons.SUBSET_COLUMNS,
-                  mode: str = "errorifexists") -> dict:
-    """Export one year's wanted columns as a single header CSV of text.
+                  mode: str = "errorifexists", single_file: bool = True) -> dict:
+    """Export one year's wanted columns as header CSV of text.
 
-    Wanted columns the input lacks are logged and left out.  Only the final
-    write runs as one task; the scan and projection stay parallel.
+    Wanted columns the input lacks are logged and left out.  With
+    ``single_file`` (the default, for tools that want one file) only the
+    final write runs as one task and the scan stays parallel; for a very
+    large year pass ``single_file=False`` to write parallel parts.
     """
     df, missing = persons.subset_year(records, year, tuple(wanted))
     if missing:
         log.warning("person subset %s: wanted columns missing: %s", year, ", ".join(missing))
     path = f"{out_dir}/csv"
-    write_csv(df, path, single_file=True, mode=mode)
+    write_csv(df, path, single_file=single_file, mode=mode)
     schema = ", ".join(f"{c} string" for c in df.columns)
     return {"table": read_csv(spark, path, schema=schema), "missing": missing}
