@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.codes import status_label
+from laborlens.config import materialize
 from laborlens.operators.joins import join_small
 from laborlens.functions.columns import major_group
 from laborlens.operators import stats
@@ -59,25 +60,32 @@ def with_major_group(integrated: DataFrame) -> DataFrame:
             .withColumn("major_group", major_group("occ_code")))
 
 
+def _group_frequencies(rows: DataFrame) -> DataFrame:
+    counts = rows.groupBy("major_group").agg(F.count(F.lit(1)).alias("row_count"))
+    order = Window.orderBy(F.desc("row_count"), F.asc("major_group"))
+    return counts.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
 def major_group_frequencies(integrated: DataFrame) -> DataFrame:
     """Rows per major group, ranked by rows (ties by group code).
 
     The ranking window sees one row per major group; two-digit codes bound
     that to a hundred rows.
     """
-    counts = (with_major_group(integrated).groupBy("major_group")
-              .agg(F.count(F.lit(1)).alias("row_count")))
-    order = Window.orderBy(F.desc("row_count"), F.asc("major_group"))
-    return counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    return _group_frequencies(with_major_group(integrated))
 
 
 def top_major_group_wage_boxes(integrated: DataFrame, k: int = 10) -> DataFrame:
-    """Median-wage box statistics for the ``k`` largest major groups."""
-    rows = with_major_group(integrated)
-    top = major_group_frequencies(integrated).filter(F.col("rank") <= k)
-    top = top.select("major_group", F.col("row_count").alias("n_rows"))
-    rows = join_small(rows, top, "major_group", "left_semi")
-    boxes = stats.box_stats(rows, "a_median", "major_group")
+    """Median-wage box statistics for the ``k`` largest major groups.
+
+    The two columns needed are checkpointed once, so the integrated table
+    is computed a single time for both the ranking and the statistics.
+    """
+    rows = materialize(with_major_group(integrated).select("major_group", "a_median"))
+    top = (_group_frequencies(rows).filter(F.col("rank") <= k)
+           .select("major_group", F.col("row_count").alias("n_rows")))
+    boxes = stats.box_stats(join_small(rows, top, "major_group", "left_semi"),
+                            "a_median", "major_group")
     return (top.join(boxes, "major_group", "left")
             .select("major_group", "n_rows",
                     F.coalesce(F.col("n_values"), F.lit(0)).cast("long").alias("n_values"),
