@@ -225,3 +225,41 @@ def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     return join_small(whiskers, quart, by).select(
         by, "n_values", "q1", "median", "q3", "whisker_low", "whisker_high",
         F.col("outlier_count").cast("long").alias("outlier_count"))
+
+
+def lower_medians(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
+    """Exact lower median of ``col`` per group: the smallest value ``v`` with
+    at least half of the group's non-NULL values ``<= v``.  Returns
+    ``(*keys, out)``.
+
+    No group's values are held in one buffer.  Values are counted per group
+    and cut into buckets at approximate quantiles of all distinct values;
+    running bucket totals per group (at most ``RANK_BUCKETS`` rows each) find
+    the bucket holding the median, and only that bucket's distinct values
+    are ordered to find it, so a group holding a third of all rows is still
+    split into many small pieces.
+    """
+    keys = list(keys)
+    counts = materialize(value_counts(df, col, keys)
+                         .withColumn("value", F.col("value").cast("double")))
+    probs = [i / RANK_BUCKETS for i in range(1, RANK_BUCKETS)]
+    cuts = sorted(set(counts.approxQuantile("value", probs, 1.0 / (4 * RANK_BUCKETS))))
+    splits = sorted(set([float("-inf")] + [c for c in cuts if math.isfinite(c)] + [float("inf")]))
+    counts = (Bucketizer(splits=splits, inputCol="value", outputCol="b").transform(counts)
+              .withColumn("bucket", F.col("b").cast("int")).drop("b"))
+    per_bucket = counts.groupBy(*keys, "bucket").agg(F.sum("n").alias("bn"))
+    in_group = Window.partitionBy(*keys)
+    running = Window.partitionBy(*keys).orderBy("bucket")
+    per_bucket = (per_bucket
+                  .withColumn("cum", F.sum("bn").over(running))
+                  .withColumn("target", F.ceil(F.sum("bn").over(in_group) / 2.0)))
+    hit = (per_bucket.filter(F.col("cum") >= F.col("target"))
+           .groupBy(*keys)
+           .agg(F.min_by(F.struct(F.col("bucket"), (F.col("cum") - F.col("bn")).alias("before"),
+                                  F.col("target")), F.col("bucket")).alias("h"))
+           .select(*keys, F.col("h.bucket").alias("bucket"), "h.before", "h.target"))
+    within = Window.partitionBy(*keys).orderBy("value")
+    candidates = (join_small(counts, hit, keys + ["bucket"])
+                  .withColumn("reached", F.col("before") + F.sum("n").over(within)))
+    return (candidates.filter(F.col("reached") >= F.col("target"))
+            .groupBy(*keys).agg(F.min("value").alias(out)))

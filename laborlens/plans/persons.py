@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from laborlens.functions.columns import pad_code
+from laborlens.operators import stats
+from laborlens.operators.joins import join_small
 
 # The twenty survey columns kept from every yearly person file, in order.
 PERSON_COLUMNS = ("st", "puma", "agep", "sex", "rac1p", "hisp", "mar", "cit",
@@ -266,31 +268,47 @@ def _share(cond: Column) -> Column:
     return F.avg(cond.cast("double"))
 
 
-def state_profile(cleaned: DataFrame, exact: bool = True) -> DataFrame:
-    """Nine person features per (year, state_fips) in one aggregation pass.
+def state_profile(cleaned: DataFrame, exact: bool = True,
+                  median_method: str = "percentile") -> DataFrame:
+    """Nine person features per (year, state_fips).
 
-    Medians are exact lower medians (``percentile_disc``) or approximate
-    (``percentile_approx``, relative rank error 1e-4).  Both aggregate a
-    compact per-group buffer (distinct values or a sketch) that merges
-    across map tasks, so a hot state is combined map-side.
+    Medians are exact lower medians (``exact``) or approximate
+    (``percentile_approx``, relative rank error 1e-4).  With the default
+    ``median_method="percentile"`` everything is one aggregation pass whose
+    per-group median buffers hold the group's distinct values (small for
+    ages and dollar wages) and merge across map tasks.  ``"counts"`` takes
+    the exact medians with ``stats.lower_medians`` instead, which never
+    holds a group's distinct values in one buffer, at the cost of one more
+    pass per median column.
     """
-    def median(c: str) -> Column:
+    keyed = cleaned.withColumn("state_fips", pad_code(F.col("st").cast("string"), 2))
+    keys = ["year", "state_fips"]
+    by_counts = exact and median_method == "counts"
+
+    def median(c: str) -> list[Column]:
+        if by_counts:
+            return []
         if exact:
-            return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {c})").cast("double")
-        return F.percentile_approx(F.col(c), 0.5).cast("double")
+            return [F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {c})").cast("double")]
+        return [F.percentile_approx(F.col(c), 0.5).cast("double")]
 
-    grouped = cleaned.groupBy(F.col("year"), pad_code(F.col("st").cast("string"), 2).alias("state_fips"))
-    return grouped.agg(
+    age_median = [m.alias("acs_median_age") for m in median("agep")]
+    wage_median = [m.alias("acs_median_wage") for m in median("wagp")]
+    profile = keyed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("acs_population"),
         F.avg("agep").alias("acs_mean_age"),
-        median("agep").alias("acs_median_age"),
+        *age_median,
         _share(F.col("schl") >= 21).alias("acs_share_bach_plus"),
         _share(F.col("dis") == 1).alias("acs_share_disabled"),
         _share(F.col("esr").between(1, 5)).alias("acs_labor_force_rate"),
         _share(F.col("esr") == 3).alias("acs_unemp_rate_pums"),
         F.avg("wagp").alias("acs_mean_wage"),
-        median("wagp").alias("acs_median_wage"),
-    ).select(*PROFILE_COLUMNS)
+        *wage_median,
+    )
+    if by_counts:
+        for col, name in (("agep", "acs_median_age"), ("wagp", "acs_median_wage")):
+            profile = join_small(profile, stats.lower_medians(keyed, keys, col, name), keys, "left")
+    return profile.select(*PROFILE_COLUMNS)
 
 
 def quantiles(cleaned: DataFrame, columns: Sequence[str] = ("agep", "wagp", "pincp"),

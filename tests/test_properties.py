@@ -3,6 +3,7 @@ ranks, splits, samples and histograms, including ties and NULLs."""
 
 from __future__ import annotations
 
+import math
 import random
 
 import pandas as pd
@@ -114,3 +115,19 @@ def test_statistics_do_not_depend_on_partitioning(spark):
             assert len(a) == len(b)
             for ra, rb in zip(a, b):
                 assert all(u == pytest.approx(v) for u, v in zip(ra, rb))
+
+
+def test_lower_medians_match_brute_force_with_hot_group(spark):
+    rnd = random.Random(9)
+    rows = []
+    for i in range(6000):
+        g = "hot" if i % 3 == 0 else f"g{i % 7}"
+        v = None if i % 97 == 0 else float(rnd.randrange(3000) if g == "hot" else rnd.randrange(40))
+        rows.append((g, v))
+    rows.append(("single", 5.0))
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.med for r in stats.lower_medians(df, ["g"], "v", "med").collect()}
+    frame = pd.DataFrame(rows, columns=["g", "v"]).dropna()
+    for g, part in frame.groupby("g"):
+        s = sorted(part.v)
+        assert got[g] == s[math.ceil(len(s) / 2) - 1], g

@@ -314,3 +314,18 @@ def test_input_fingerprint_tracks_inputs(spark, tmp_dir):
     assert first == input_fingerprint(spark, data, ["b", "a"])
     spark.range(7).write.mode("append").parquet(os.path.join(data, "a.parquet"))
     assert input_fingerprint(spark, data, ["a", "b"]) != first
+
+
+def test_profile_medians_by_counts_equal_percentile(spark):
+    rows = [(2019 + 2 * (i % 2), 1 + i % 3, 20 + (i * 7) % 60, 16 + i % 8, 1 + i % 2, 1 + i % 6,
+             (i * 137) % 5000) for i in range(400)]
+    records = spark.createDataFrame(
+        [("p/x.csv",) + r for r in rows],
+        "source_file string, year int, st int, agep int, schl int, dis int, esr int, wagp bigint")
+    cleaned = persons.clean(persons.ingest(records))
+    a = sorted(tuple(r) for r in persons.state_profile(cleaned, exact=True).collect())
+    b = sorted(tuple(r) for r in persons.state_profile(cleaned, exact=True,
+                                                       median_method="counts").collect())
+    assert len(a) == len(b) == 6
+    for x, y in zip(a, b):
+        assert x[:2] == y[:2] and all(u == pytest.approx(v) for u, v in zip(x[2:], y[2:]))
