@@ -63,3 +63,9 @@ def test_year_filter_prunes_partitions(spark, data_dir, tmp_dir):
     assert "PartitionFilters: [isnotnull(year" in p and "(year" in p and "= 2019)" in p
     assert table.filter("year = 2019").count() == records.filter("year = 2019").count()
     assert set(persons.PERSON_COLUMNS) <= set(table.columns)
+
+
+def test_exact_size_sample_is_a_top_k(spark, data_dir):
+    p = plan(jobs.wage_sample_rows(spark, data_dir, seed=3))
+    assert "TakeOrderedAndProject" in p
+    assert "Sort [" not in p
