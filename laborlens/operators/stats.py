@@ -211,8 +211,8 @@ def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
         F.sum("n").alias("n_values"),
         F.percentile(F.col("value").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
                      F.col("n")).alias("q"))
-    quart = quart.select(by, "n_values", F.col("q")[0].alias("q1"),
-                         F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    quart = materialize(quart.select(by, "n_values", F.col("q")[0].alias("q1"),
+                                     F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")))
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - 1.5 * iqr
     high_fence = F.col("q3") + 1.5 * iqr
