@@ -98,8 +98,14 @@ def status_count_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
 
 def read_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current counts: the newest published total of each (year, st, esr)."""
-    updates = spark.read.parquet(out_dir)
+    """Current counts: the newest published total of each (year, st, esr);
+    empty until the first micro-batch has published."""
+    schema = "year int, st int, esr int, persons bigint, batch_id bigint"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(out_dir)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema).select(*COUNT_COLUMNS)
+    updates = spark.read.schema(schema).parquet(out_dir)
     return (updates.groupBy("year", "st", "esr")
             .agg(F.max_by("persons", "batch_id").alias("persons"))
             .select(*COUNT_COLUMNS))

@@ -62,3 +62,8 @@ def test_ingest_and_counts_survive_restart(spark, tmp_dir):
     counts = stream.read_status_counts(spark, os.path.join(tmp_dir, "counts"))
     assert_same_rows([tuple(r) for r in counts.collect()],
                      [tuple(r) for r in stream.status_counts(records).collect()], label="counts")
+
+
+def test_counts_are_empty_before_the_first_batch(spark, tmp_dir):
+    counts = stream.read_status_counts(spark, os.path.join(tmp_dir, "nothing_yet"))
+    assert counts.count() == 0 and counts.columns == stream.COUNT_COLUMNS
