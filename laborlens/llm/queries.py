@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.config import read_table
-from laborlens.llm import decontamination, exact_dedup, licenses, packing, quality, tokens, url_rules
+from laborlens.llm import decontamination, exact_dedup, licenses, ngram_join, packing, quality, tokens, url_rules
 from laborlens.llm.storage import saved
 
 SITE_RULES = (
@@ -73,3 +73,9 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that each document holds."""
     items = decontamination.halves(read_table(spark, data_dir, "benchmark"))
     return decontamination.leaked_items(read_table(spark, data_dir, "documents"), items)
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents connected by sharing nine tenths of their runs of three words."""
+    found = ngram_join.near_copies(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
+    return found.select("doc_id", "n_shingles", "component_id")

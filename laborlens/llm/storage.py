@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from laborlens.config import new_run_dir
 
@@ -16,3 +17,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_hash() -> Column:
+    """A key of a document row's id and text, by which a later step finds the row again."""
+    return F.xxhash64("doc_id", "text")
