@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.config import new_run_dir
-from laborlens.llm.storage import saved
+from laborlens.llm.storage import row_hash, saved
 
 ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -80,15 +80,15 @@ def colliding_digests(texts: DataFrame) -> DataFrame:
 
 
 def find_exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
-    """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
-    ``text_sha256``.  ``docs`` needs ``doc_id`` and ``text``; other columns are
+    """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``,
+    ``text_sha256`` and ``row_hash``.  ``docs`` needs ``doc_id`` and ``text``; other columns are
     ignored."""
     spark = docs.sparkSession
     work_dir = new_run_dir(spark, "exact_dedup")
-    texts = docs.select("doc_id", F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"),
+    texts = docs.select("doc_id", row_hash().alias("row_hash"), F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"),
                         without_blanks(F.col("text")).alias("body"))
     texts = texts.withColumn("digest", digest(F.col("body")))
-    prints = texts.select("doc_id", "n_chars", "digest", sha256(F.col("body")).alias("text_sha256"),
+    prints = texts.select("doc_id", "row_hash", "n_chars", "digest", sha256(F.col("body")).alias("text_sha256"),
                           F.monotonically_increasing_id().alias("row_id"))
     prints.write.parquet(f"{work_dir}/arrivals")
     rows = spark.read.schema(prints.schema).parquet(f"{work_dir}/arrivals")
@@ -119,4 +119,4 @@ def read_state(spark: SparkSession, out_dir: str) -> DataFrame:
 def _result(grouped: DataFrame) -> DataFrame:
     return grouped.select(
         "doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size",
-        (F.col("row_id") == F.col("keeper.row_id")).alias("kept"), "text_sha256")
+        (F.col("row_id") == F.col("keeper.row_id")).alias("kept"), "text_sha256", "row_hash")

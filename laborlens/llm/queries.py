@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.config import read_table
-from laborlens.llm import decontamination, exact_dedup, licenses, ngram_join, packing, quality, tokens, url_rules
+from laborlens.llm import decontamination, exact_dedup, licenses, ngram_join, packing, quality, suffix_dedup, tokens, url_rules
 from laborlens.llm.storage import saved
 
 SITE_RULES = (
@@ -59,7 +59,7 @@ def pack_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts and the one that stays."""
-    return exact_dedup.find_exact_copies(read_table(spark, data_dir, "documents"))
+    return exact_dedup.find_exact_copies(read_table(spark, data_dir, "documents")).drop("row_hash")
 
 
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +79,8 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents connected by sharing nine tenths of their runs of three words."""
     found = ngram_join.near_copies(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that stand earlier."""
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept_bytes")

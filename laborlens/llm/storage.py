@@ -8,17 +8,32 @@ from pyspark.sql import functions as F
 from laborlens.config import new_run_dir
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write the rows once to a fresh shared folder and read them from there.
 
     Later steps then start from the files, so a lost executor never forces the
-    steps before them to run again.
+    steps before them to run again, and the shuffle files of the write can go at once.
     """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, name)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def row_hash() -> Column:
     """A key of a document row's id and text, by which a later step finds the row again."""
     return F.xxhash64("doc_id", "text")
+
+
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose ``row_hash`` is in ``kept``; of rows that repeat an id and a text, one."""
+    key = "_row_hash"
+    return (docs.withColumn(key, row_hash()).join(kept.select(F.col("row_hash").alias(key)), key, "left_semi")
+            .dropDuplicates([key]).drop(key))
