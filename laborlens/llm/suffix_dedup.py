@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laborlens.llm.arrow import whole_groups
 from laborlens.llm.decontamination import expand
 from laborlens.llm.storage import row_hash, saved
 from laborlens.llm.words import BYTE_VALUES, mix, prefix_hashes, text_bytes
@@ -193,17 +194,7 @@ def compare_first_runs(firsts: DataFrame) -> DataFrame:
     """``earlier_strings`` of all first runs, brought together by key."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            key = batch.column("key").to_numpy()
-            size = sum(b.nbytes for b in held)
-            last = int(np.searchsorted(key, key[-1])) if len(key) else 0
-            if size + batch.nbytes > BATCH_BYTES and (last or held and held[-1].column("key")[-1] != batch.column("key")[0]):
-                yield earlier_strings(pa.Table.from_batches([*held, batch.slice(0, last)]))
-                held, batch = [], batch.slice(last)
-            held.append(batch)
-        if held:
-            yield earlier_strings(pa.Table.from_batches(held))
+        yield from map(earlier_strings, whole_groups(batches, "key", BATCH_BYTES))
 
     return (firsts.repartition("key").sortWithinPartitions("key")
             .mapInArrow(compare, "row_hash bigint, start bigint, end bigint"))
