@@ -35,5 +35,5 @@ def row_hash() -> Column:
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose ``row_hash`` is in ``kept``; of rows that repeat an id and a text, one."""
     key = "_row_hash"
-    return (docs.withColumn(key, row_hash()).join(kept.select(F.col("row_hash").alias(key)), key, "left_semi")
+    return (docs.withColumn(key, row_hash()).join(kept.select(F.col("row_hash").alias(key)).hint("merge"), key, "left_semi")
             .dropDuplicates([key]).drop(key))
