@@ -18,9 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_KEY = "spark.laborlens.outputDir"
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
-# Upper bound, in rows, for a table that may be shipped to every task
-# (see ``laborlens.operators.joins.join_small``).
-BROADCAST_ROW_LIMIT = 100_000
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:

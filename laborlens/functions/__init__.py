@@ -5,7 +5,6 @@ from laborlens.functions.columns import (
     county_key,
     header_key,
     major_group,
-    null_if_in,
     pad_code,
     period_quarter,
     period_year,

@@ -20,7 +20,7 @@ def _col(c) -> Column:
 
 def strip(c) -> Column:
     """Trim whitespace of any kind (tabs and line breaks too) from both ends."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def clean_text(c, fold: bool = False) -> Column:
@@ -41,12 +41,6 @@ def header_key(c) -> Column:
             .otherwise(h))
 
 
-def null_if_in(c, tokens) -> Column:
-    """NULL where the trimmed value is one of ``tokens`` (suppression marks)."""
-    c = _col(c)
-    return F.when(~strip(c).isin(list(tokens)), c)
-
-
 def to_number(c) -> Column:
     """The cell as a double when its trimmed text is a plain decimal number.
 
@@ -58,8 +52,9 @@ def to_number(c) -> Column:
 
 
 def to_int(c, dtype: str = "bigint") -> Column:
-    """A number (see ``to_number``) as an integer type, truncating a fraction."""
-    return to_number(c).cast(dtype)
+    """A number (see ``to_number``) as an integer type, truncating a fraction;
+    NULL where the type can't hold it."""
+    return to_number(c).try_cast(dtype)
 
 
 def pad_code(c, width: int) -> Column:
@@ -67,7 +62,7 @@ def pad_code(c, width: int) -> Column:
 
     A trailing ``.0`` left by a float reading is removed first; NULL stays NULL.
     """
-    t = F.regexp_replace(_col(c), r"^\s+|(\.0)?\s*$", "")
+    t = F.regexp_replace(_col(c), r"(?U)^\s+|(\.0)?\s*$", "")
     t = F.when(t != "", t)
     return F.lpad(t, F.greatest(F.length(t), F.lit(width)), "0")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.config import (
-    latest_version_dir, model_dir, new_run_dir, new_version_dir, read_table,
+    latest_version_dir, materialize, model_dir, new_run_dir, new_version_dir, read_table,
 )
 from laborlens.operators import model as ml
 from laborlens.operators.sampling import sample_fraction, sample_rows
@@ -244,7 +244,9 @@ def person_wage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_persons_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded 10% Bernoulli sample of cleaned persons."""
-    return sample_fraction(_cleaned(spark, data_dir), 0.1, 42)
+    records = _records(spark, data_dir)
+    place = [records["_metadata.file_name"], records["_metadata.row_index"]]
+    return persons.clean(persons.ingest(sample_fraction(records, place, 0.1, 42)))
 
 
 def decode_person_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,7 +342,10 @@ def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median used to fill each imputed feature and how many it filled."""
-    return ml.median_fills(_joined_features(spark, data_dir), modeling.IMPUTED_FEATURES)
+    fills = materialize(ml.median_fills(_joined_features(spark, data_dir), modeling.IMPUTED_FEATURES))
+    for row in fills.filter("fill_value IS NULL").collect():
+        log.error("feature column %s has no value to take a median of", row["column_name"])
+    return fills
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,12 +449,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """About a tenth of held-out (label, prediction) pairs."""
-    return sample_fraction(_predictions(spark, data_dir), 0.1, 42).select("label", "prediction")
+    return sample_fraction(_predictions(spark, data_dir), ["row_id"], 0.1, 42).select("label", "prediction")
 
 
 def residual_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """About a tenth of held-out (prediction, residual) pairs."""
-    return sample_fraction(_predictions(spark, data_dir), 0.1, 42).select("prediction", "residual")
+    return sample_fraction(_predictions(spark, data_dir), ["row_id"], 0.1, 42).select("prediction", "residual")
 
 
 def prediction_axis_max(spark: SparkSession, data_dir: str) -> DataFrame:

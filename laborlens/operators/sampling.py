@@ -41,9 +41,11 @@ def hash_split(df: DataFrame, keys: Sequence[str], weights: Sequence[float] = (0
     return df.withColumn(out, expr)
 
 
-def sample_fraction(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Bernoulli sample without replacement: each row kept with ``fraction``."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_fraction(df: DataFrame, keys: Sequence[str | Column], fraction: float = 0.1,
+                    seed: int = 42) -> DataFrame:
+    """Bernoulli sample without replacement: each row is kept with ``fraction``, by a hash of the
+    seed and the ``keys`` that name it, so the same rows are drawn however the input is split."""
+    return df.filter(hash_unit(seed, *keys) < fraction)
 
 
 def sample_rows(df: DataFrame, k: int = 15, seed: int | None = None) -> DataFrame:
@@ -54,10 +56,3 @@ def sample_rows(df: DataFrame, k: int = 15, seed: int | None = None) -> DataFram
     """
     key = F.rand(seed) if seed is not None else F.rand()
     return df.orderBy(key).limit(k)
-
-
-def top_groups(df: DataFrame, col: str, k: int = 10) -> DataFrame:
-    """The ``k`` values of ``col`` with the most rows, ties by value: ``(col, rows)``."""
-    return (df.filter(F.col(col).isNotNull()).groupBy(col)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .orderBy(F.desc("rows"), F.asc(col)).limit(k))

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.config import materialize
-from laborlens.operators.joins import join_small
 
 RANK_BUCKETS = 1024
 
@@ -71,7 +70,7 @@ def average_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
     counts = value_counts(df, col)
     ranks = rank_table(counts, out).withColumnRenamed("value", col)
     ranks = ranks.withColumn(col, F.col(col).cast(df.schema[col].dataType))
-    return join_small(df, ranks, col, "left")
+    return df.join(ranks, col, "left")
 
 
 def correlations(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -94,7 +93,10 @@ def correlations(df: DataFrame, x: str, y: str) -> DataFrame:
                     "rx").withColumnRenamed("value", "x")
     ry = rank_table(pairs.groupBy(F.col("y").alias("value")).agg(F.sum("n").alias("n")),
                     "ry").withColumnRenamed("value", "y")
-    ranked = join_small(join_small(pairs, rx, "x"), ry, "y")
+    # Sums of squares are taken around the means: far from zero they would lose all digits.
+    means = pairs.agg(*(F.sum(F.col("n") * F.col(c)) / F.sum("n") for c in ("x", "y"))).first()
+    ranked = (pairs.join(rx, "x").join(ry, "y")
+              .withColumns({"x": F.col("x") - means[0], "y": F.col("y") - means[1]}))
     return ranked.agg(F.sum("n").alias("n"),
                       weighted_pearson("x", "y", "n").alias("pearson"),
                       weighted_pearson("rx", "ry", "n").alias("spearman"))
@@ -217,12 +219,12 @@ def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     low_fence = F.col("q1") - 1.5 * iqr
     high_fence = F.col("q3") + 1.5 * iqr
     v = F.col("value").cast("double")
-    whiskers = join_small(counts, quart, by).groupBy(by).agg(
+    whiskers = counts.join(quart, by).groupBy(by).agg(
         F.min(F.when(v >= low_fence, v)).alias("whisker_low"),
         F.max(F.when(v <= high_fence, v)).alias("whisker_high"),
         F.sum(F.when((v < low_fence) | (v > high_fence), F.col("n")).otherwise(0))
         .alias("outlier_count"))
-    return join_small(whiskers, quart, by).select(
+    return whiskers.join(quart, by).select(
         by, "n_values", "q1", "median", "q3", "whisker_low", "whisker_high",
         F.col("outlier_count").cast("long").alias("outlier_count"))
 
@@ -244,7 +246,7 @@ def lower_medians(df: DataFrame, keys: Sequence[str], col: str, out: str) -> Dat
                          .withColumn("value", F.col("value").cast("double")))
     probs = [i / RANK_BUCKETS for i in range(1, RANK_BUCKETS)]
     cuts = sorted(set(counts.approxQuantile("value", probs, 1.0 / (4 * RANK_BUCKETS))))
-    splits = sorted(set([float("-inf")] + [c for c in cuts if math.isfinite(c)] + [float("inf")]))
+    splits = sorted({float("-inf"), 0.0, float("inf")} | {c for c in cuts if math.isfinite(c)})
     counts = (Bucketizer(splits=splits, inputCol="value", outputCol="b").transform(counts)
               .withColumn("bucket", F.col("b").cast("int")).drop("b"))
     per_bucket = counts.groupBy(*keys, "bucket").agg(F.sum("n").alias("bn"))
@@ -259,7 +261,7 @@ def lower_medians(df: DataFrame, keys: Sequence[str], col: str, out: str) -> Dat
                                   F.col("target")), F.col("bucket")).alias("h"))
            .select(*keys, F.col("h.bucket").alias("bucket"), "h.before", "h.target"))
     within = Window.partitionBy(*keys).orderBy("value")
-    candidates = (join_small(counts, hit, keys + ["bucket"])
+    candidates = (counts.join(hit, keys + ["bucket"])
                   .withColumn("reached", F.col("before") + F.sum("n").over(within)))
     return (candidates.filter(F.col("reached") >= F.col("target"))
             .groupBy(*keys).agg(F.min("value").alias(out)))

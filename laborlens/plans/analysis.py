@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from laborlens.codes import status_label
 from laborlens.config import materialize
-from laborlens.operators.joins import join_small
 from laborlens.functions.columns import major_group
 from laborlens.operators import stats
 
@@ -84,7 +83,7 @@ def top_major_group_wage_boxes(integrated: DataFrame, k: int = 10) -> DataFrame:
     rows = materialize(with_major_group(integrated).select("major_group", "a_median"))
     top = (_group_frequencies(rows).filter(F.col("rank") <= k)
            .select("major_group", F.col("row_count").alias("n_rows")))
-    boxes = stats.box_stats(join_small(rows, top, "major_group", "left_semi"),
+    boxes = stats.box_stats(rows.join(top, "major_group", "left_semi"),
                             "a_median", "major_group")
     return (top.join(boxes, "major_group", "left")
             .select("major_group", "n_rows",
@@ -99,7 +98,7 @@ def decode_labels(cleaned: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Cleaned persons with state name and employment-status label."""
     names = (state_codes.select(F.col("state_code").alias("st"), F.col("name").alias("state_name"))
              .dropDuplicates(["st"]))
-    return (join_small(cleaned.select("st", "esr", "agep", "year"), names, "st", "left")
+    return (cleaned.select("st", "esr", "agep", "year").join(names, "st", "left")
             .select("st", "esr", "agep", "year", "state_name",
                     status_label("esr").alias("status_label")))
 
@@ -119,7 +118,7 @@ def state_status_counts(cleaned: DataFrame, state_codes: DataFrame) -> DataFrame
     codes = (cleaned.groupBy("st", "esr").agg(F.count(F.lit(1)).alias("n")))
     names = (state_codes.select(F.col("state_code").alias("st"), F.col("name").alias("state_name"))
              .dropDuplicates(["st"]))
-    labelled = (join_small(codes, names, "st", "inner")
+    labelled = (codes.join(names, "st", "inner")
                 .withColumn("status_label", status_label("esr"))
                 .filter(F.col("state_name").isNotNull() & F.col("status_label").isNotNull()))
     return (labelled.groupBy("state_name", "status_label")

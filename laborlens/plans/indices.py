@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlens.codes import PRICE_CATEGORIES, WAGE_SERIES_ID
-from laborlens.operators.joins import join_small
 from laborlens.functions.columns import (
     clean_text, period_quarter, period_year, real_growth, strip, to_number,
 )
@@ -47,7 +46,7 @@ def cost_index_long(grid: DataFrame, header_row: int = COST_HEADER_ROW) -> DataF
                .filter((F.col("pos") > 0) & F.col("label").isNotNull())
                .groupBy("path")
                .agg(F.collect_list(F.struct("pos", "label")).alias("periods")))
-    data = (join_small(grid.filter(F.col("row_no") > header_row), periods, "path")
+    data = (grid.filter(F.col("row_no") > header_row).join(periods, "path")
             .select("row_no", "cells", F.inline("periods")))
     return data.select(
         strip(F.get(F.col("cells"), 0)).alias("series_id"),
@@ -81,7 +80,7 @@ def price_layout(grid: DataFrame) -> DataFrame:
     header_rows = grid.groupBy("path").agg(
         F.min(F.when(first.startswith(PRICE_HEADER_PREFIX), F.col("row_no")))
         .alias("header_row"))
-    cells = (join_small(grid, header_rows.filter(F.col("header_row").isNotNull()), "path")
+    cells = (grid.join(header_rows.filter(F.col("header_row").isNotNull()), "path")
              .filter(F.col("row_no") == F.col("header_row"))
              .select("path", F.posexplode("cells").alias("pos", "header"))
              .withColumn("header", clean_text("header", fold=True)))
@@ -112,7 +111,7 @@ def category_inflation(grid: DataFrame,
     layout = price_layout(grid).filter(
         F.col("header_row").isNotNull() & F.col("category_col").isNotNull()
         & F.col("importance_col").isNotNull() & F.col("change_col").isNotNull())
-    rows = (join_small(grid, layout, "path")
+    rows = (grid.join(layout, "path")
             .filter(F.col("row_no") > F.col("header_row"))
             .select("path", "year", "row_no",
                     strip(F.get(F.col("cells"), F.col("category_col"))).alias("category"),

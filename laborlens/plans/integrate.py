@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborlens.operators.joins import join_small
 
 INTEGRATED_COLUMNS = ["year", "state_fips", "total_labor_force", "total_employed",
                       "total_unemployed", "state_unemployment_rate", "occ_code",
@@ -22,7 +21,7 @@ ALL_OCCUPATIONS = "00-0000"
 def integrate(state_labor: DataFrame, wages: DataFrame) -> DataFrame:
     """One row per wage row with a state-year labor match, all-occupation
     totals removed (NULL codes stay).  Keeps ``row_id`` when ``wages`` has it."""
-    joined = join_small(wages, state_labor, ["year", "state_fips"], "inner")
+    joined = wages.join(state_labor, ["year", "state_fips"], "inner")
     joined = joined.filter(~F.col("occ_code").eqNullSafe(F.lit(ALL_OCCUPATIONS)))
     extra = ["row_id"] if "row_id" in wages.columns else []
     return joined.select(*INTEGRATED_COLUMNS, *extra)

@@ -17,7 +17,6 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from laborlens.functions.columns import pad_code
 from laborlens.operators import stats
-from laborlens.operators.joins import join_small
 
 # The twenty survey columns kept from every yearly person file, in order.
 PERSON_COLUMNS = ("st", "puma", "agep", "sex", "rac1p", "hisp", "mar", "cit",
@@ -47,7 +46,7 @@ NUMERIC_PERSON_COLUMNS = tuple(c for c in PERSON_COLUMNS if c != "socp") + ("yea
 
 
 def _typed(c: str) -> Column:
-    return F.col(c).cast(_TYPES.get(c, IntegerType()))
+    return F.col(c).try_cast(_TYPES.get(c, IntegerType()))
 
 
 def ingest(records: DataFrame, skip_years: Iterable[int] = DEFAULT_SKIP_YEARS) -> DataFrame:
@@ -281,8 +280,7 @@ def state_profile(cleaned: DataFrame, exact: bool = True,
     holds a group's distinct values in one buffer, at the cost of one more
     pass per median column.
     """
-    keyed = cleaned.withColumn("state_fips", pad_code(F.col("st").cast("string"), 2))
-    keys = ["year", "state_fips"]
+    keys = ["year", "st"]
     by_counts = exact and median_method == "counts"
 
     def median(c: str) -> list[Column]:
@@ -294,7 +292,7 @@ def state_profile(cleaned: DataFrame, exact: bool = True,
 
     age_median = [m.alias("acs_median_age") for m in median("agep")]
     wage_median = [m.alias("acs_median_wage") for m in median("wagp")]
-    profile = keyed.groupBy(*keys).agg(
+    profile = cleaned.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("acs_population"),
         F.avg("agep").alias("acs_mean_age"),
         *age_median,
@@ -307,8 +305,9 @@ def state_profile(cleaned: DataFrame, exact: bool = True,
     )
     if by_counts:
         for col, name in (("agep", "acs_median_age"), ("wagp", "acs_median_wage")):
-            profile = join_small(profile, stats.lower_medians(keyed, keys, col, name), keys, "left")
-    return profile.select(*PROFILE_COLUMNS)
+            profile = profile.join(stats.lower_medians(cleaned, keys, col, name), keys, "left")
+    named = profile.withColumn("state_fips", pad_code(F.col("st").cast("string"), 2))
+    return named.select(*PROFILE_COLUMNS)
 
 
 def quantiles(cleaned: DataFrame, columns: Sequence[str] = ("agep", "wagp", "pincp"),

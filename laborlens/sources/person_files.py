@@ -12,11 +12,20 @@ import logging
 import re
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.plans import persons
-from laborlens.sources.tables import CSV_OPTIONS, read_csv, write_by_year, write_csv, write_parquet
+from laborlens.sources.tables import (
+    CSV_OPTIONS,
+    EMPTY_MARK,
+    read_csv,
+    restore_empty,
+    write_by_year,
+    write_csv,
+    write_parquet,
+)
 
 log = logging.getLogger("laborlens.person_files")
 
@@ -27,14 +36,16 @@ def file_manifest(spark: SparkSession, root: str,
                   pattern: str = PERSON_FILE_PATTERN) -> DataFrame:
     """Files under ``root`` whose path matches ``pattern``: ``(path, length, year)``.
 
-    A missing root gives an empty manifest.  Only file metadata is read.
+    A missing root gives an empty manifest; one that can't be read is an error.  Only file metadata is read.
     """
     empty = spark.createDataFrame([], "path string, length long, year int")
     try:
         files = (spark.read.format("binaryFile")
                  .option("recursiveFileLookup", "true")
                  .load(root).select("path", "length"))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty
     return (files.filter(F.col("path").rlike(pattern))
             .withColumn("year", F.regexp_extract("path", pattern, 1).cast("int")))
@@ -98,9 +109,11 @@ def read_person_csvs(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
         groups.setdefault(header, []).append(path)
     frames = []
     for files in groups.values():
-        df = spark.read.options(**CSV_OPTIONS).option("multiLine", "false").csv(files)
-        df = df.toDF(*[c.strip().lower() for c in df.columns])
-        frames.append(df.withColumn("source_file", F.col("_metadata.file_path")))
+        df = (spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK)
+              .option("multiLine", "false").csv(files))
+        named = df.select(*(F.col(f"`{c}`").alias(c.strip().lower()) for c in df.columns),
+                          F.col("_metadata.file_path").alias("source_file"))
+        frames.append(restore_empty(named))
     stacked = frames[0]
     for f in frames[1:]:
         stacked = stacked.unionByName(f, allowMissingColumns=True)

@@ -9,8 +9,12 @@ replace existing output unless the caller asks for ``mode="overwrite"``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Stands for empty text while a CSV is read, so that it differs from NULL and from two quotes.
+EMPTY_MARK = "\u0001empty\u0001"
+
 # CSV options that keep text exactly as written: no trimming, NULL as an
 # empty field, and an empty string quoted.
 CSV_OPTIONS = {
@@ -49,18 +53,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              infer: bool = False) -> DataFrame:
     """Read header CSV written by ``write_csv``: every column text unless a
     schema is given or ``infer`` is set."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return restore_empty(reader.csv(path))
 
 
-def read_parquet(spark: SparkSession, path: str,
-                 schema: StructType | None = None) -> DataFrame:
-    """Scan a stored Parquet table (partition folders included)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def restore_empty(df: DataFrame) -> DataFrame:
+    """Empty text where a reader put EMPTY_MARK."""
+    texts = [c for c, kind in df.dtypes if kind == "string"]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_MARK, "").otherwise(F.col(c)) for c in texts})

@@ -83,17 +83,22 @@ def test_ranks_with_extreme_outlier(spark):
     assert all(got[i] == pytest.approx(expected[i]) for i in range(len(vals)))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_plain_join(spark, how):
-    from laborlens.operators.joins import join_small
-    # One key holds a third of the big side.
-    big = spark.range(3000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50).alias("k"), "id")
-    small = spark.range(40).select((F.col("id") + 5).alias("k"), (F.col("id") * 10).alias("v"))
-    expected = sorted(tuple(r) for r in big.join(small, "k", how).collect())
-    broadcast = sorted(tuple(r) for r in join_small(big, small, "k", how).collect())
-    salted = sorted(tuple(r) for r in join_small(big, small, "k", how, limit=10, salts=8).collect())
-    assert broadcast == expected and salted == expected
+def test_pearson_far_from_zero(spark):
+    df = spark.range(1000).select((1e9 + F.col("id") % 10).alias("x"), (F.col("id") % 10).alias("y"))
+    row = stats.correlations(df, "x", "y").first()
+    assert row["pearson"] == pytest.approx(1.0) and row["spearman"] == pytest.approx(1.0)
+
+
+def test_medians_of_nulls_only(spark):
+    df = spark.createDataFrame([(1, None), (1, None)], "g int, v double")
+    assert stats.lower_medians(df, ["g"], "v", "m").collect() == []
+
+
+def test_sample_does_not_depend_on_partitioning(spark):
+    from laborlens.operators.sampling import sample_fraction
+    df = spark.range(5000)
+    drawn = [sorted(r.id for r in sample_fraction(df.repartition(n), ["id"], 0.1).collect()) for n in (1, 7)]
+    assert drawn[0] == drawn[1] and 400 < len(drawn[0]) < 600
 
 
 def test_statistics_do_not_depend_on_partitioning(spark):
