@@ -45,7 +45,8 @@ def sample_fraction(df: DataFrame, keys: Sequence[str | Column], fraction: float
                     seed: int = 42) -> DataFrame:
     """Bernoulli sample without replacement: each row is kept with ``fraction``, by a hash of the
     seed and the ``keys`` that name it, so the same rows are drawn however the input is split."""
-    return df.filter(hash_unit(seed, *keys) < fraction)
+    # The mark keeps the draw apart from a split by the same seed and keys.
+    return df.filter(hash_unit(seed, F.lit("sample"), *keys) < fraction)
 
 
 def sample_rows(df: DataFrame, k: int = 15, seed: int | None = None) -> DataFrame:

@@ -101,6 +101,12 @@ def test_sample_does_not_depend_on_partitioning(spark):
     assert drawn[0] == drawn[1] and 400 < len(drawn[0]) < 600
 
 
+def test_sample_of_a_split_keeps_its_fraction(spark):
+    from laborlens.operators.sampling import hash_unit, sample_fraction
+    held_out = spark.range(20000).filter(hash_unit(42, "id") >= 0.8)
+    assert 300 < sample_fraction(held_out, ["id"], 0.1, 42).count() < 500
+
+
 def test_statistics_do_not_depend_on_partitioning(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice("abc"), float(rnd.randrange(60)), float(rnd.randrange(1000)))
