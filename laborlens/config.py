@@ -94,6 +94,16 @@ def model_dir(spark: SparkSession, data_dir: str, name: str, tables=()) -> str:
     return f"{output_root(spark)}/models/{key}/{name}"
 
 
+def published_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of the versions of a table that reruns over ``data_dir`` replace.
+
+    A run writes a version of its own, and the newest complete one is the
+    current table (``latest_version_dir``).  Readers of an earlier version
+    keep their files.
+    """
+    return f"{output_root(spark)}/tables/{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:16]}/{name}"
+
+
 def new_version_dir(base: str) -> str:
     """A fresh, time-ordered version folder under ``base``."""
     return f"{base}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.config import (
-    latest_version_dir, materialize, model_dir, new_run_dir, new_version_dir, read_table,
+    latest_version_dir, materialize, model_dir, new_run_dir, new_version_dir, published_dir, read_table,
 )
 from laborlens.operators import model as ml
 from laborlens.operators.sampling import sample_fraction, sample_rows
@@ -180,9 +180,21 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_person_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All kept years' person rows, written as Parquet partitioned by year,
-    with the file report and coverage report written beside it."""
+    with the file report and coverage report written beside it.  A rerun
+    replaces the table that ``current_version(..., "persons")`` names."""
     return person_ingest.ingest_to_table(
-        spark, _records(spark, data_dir), new_run_dir(spark, "persons"))["table"]
+        spark, _records(spark, data_dir),
+        new_version_dir(published_dir(spark, data_dir, "persons")))["table"]
+
+
+# What each published table writes last.
+LAST_WRITTEN = {"persons": "coverage/_SUCCESS", "refresh": "summary/_SUCCESS"}
+
+
+def current_version(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The folder of the newest complete run of ``ingest_person_files``
+    ("persons") or ``refresh_all`` ("refresh"), or None before the first."""
+    return latest_version_dir(spark, published_dir(spark, data_dir, name), LAST_WRITTEN[name])
 
 
 def clean_persons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,12 +339,17 @@ def _joined_features(spark: SparkSession, data_dir: str,
 
 
 def _feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filled model input with ``row_id``, stored once per call."""
-    counts = modeling.JoinCounts()
-    joined = _joined_features(spark, data_dir, counts)
-    filled = ml.impute_medians(joined, modeling.IMPUTED_FEATURES)
-    counts.report()
-    return _persist_parquet(spark, filled, "model_input")
+    """The filled model input with ``row_id``, built once per version of the
+    input files, so that scoring sees the values a model was trained on."""
+    base = model_dir(spark, data_dir, "model_input", MODEL_INPUTS)
+    version = latest_version_dir(spark, base, "_SUCCESS")
+    if version is None:
+        version = new_version_dir(base)
+        counts = modeling.JoinCounts()
+        joined = _persist_parquet(spark, _joined_features(spark, data_dir, counts), "joined_features")
+        counts.report()
+        write_parquet(ml.impute_medians(joined, modeling.IMPUTED_FEATURES), version)
+    return spark.read.parquet(version)
 
 
 def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +367,7 @@ def impute_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency-ordered indexes of the state and occupation categories."""
-    return ml.category_index(_feature_rows(spark, data_dir))
+    return ml.category_index(_integrated_rows(spark, data_dir))
 
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -490,8 +507,12 @@ def workbook_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every table from the raw inputs; one row per written table."""
-    return refresh.refresh_all(spark, data_dir, new_run_dir(spark, "refresh"))
+    """Rebuild every table from the raw inputs; one row per written table.  A
+    rerun replaces the tables that ``current_version(..., "refresh")`` names."""
+    version = new_version_dir(published_dir(spark, data_dir, "refresh"))
+    summary = refresh.refresh_all(spark, data_dir, version)
+    write_parquet(summary, f"{version}/summary")
+    return spark.read.parquet(f"{version}/summary")
 
 
 # ---------------------------------------------------------------- added person reports

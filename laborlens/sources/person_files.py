@@ -126,23 +126,19 @@ def ingest_to_table(spark: SparkSession, records: DataFrame, out_dir: str,
                     mode: str = "errorifexists") -> dict:
     """Write kept years' person rows to ``<out_dir>/table`` partitioned by
     year (``mode="overwrite"`` replaces earlier output) and the coverage report to
-    ``<out_dir>/coverage``; log rows per file and year and the wanted
-    columns each file lacks.
+    ``<out_dir>/coverage``, which is written last.
 
     The input is scanned twice: once for the table and once for per-file
-    statistics (one row per input file), from which both reports derive
-    without touching the rows again.  Returns the written tables read back
-    and the per-file statistics.
+    statistics (``<out_dir>/file_stats``, one row per input file and year),
+    from which both reports derive without touching the rows again.
+    Returns the written tables read back, and the wanted columns each file
+    lacks.
     """
     skip = list(skip_years)
     table = f"{out_dir}/table"
     write_by_year(persons.ingest(records, skip), table, mode)
-    stats_rows = persons.file_stats(records).collect()
-    stats = spark.createDataFrame(stats_rows, persons.file_stats(records).schema)
-    for r in sorted(stats_rows, key=lambda r: (r["year"] or 0, r["source_file"])):
-        log.info("person file %s (year %s): %d rows", r["source_file"], r["year"], r["rows"])
-    for r in persons.rejects_from_stats(stats).collect():
-        log.warning("person file %s lacks column %s", r["source_file"], r["missing_column"])
+    write_parquet(persons.file_stats(records), f"{out_dir}/file_stats", mode)
+    stats = spark.read.parquet(f"{out_dir}/file_stats")
     write_parquet(persons.coverage_from_stats(stats, skip), f"{out_dir}/coverage", mode)
     return {"table": spark.read.schema(persons.PERSON_SCHEMA).parquet(table),
             "coverage": spark.read.parquet(f"{out_dir}/coverage"),

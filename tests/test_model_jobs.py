@@ -154,3 +154,8 @@ def test_grouped_split_holds_out_whole_state_years(spark, data_dir):
     train_groups = set(zip(split[split.split == "train"].year, split[split.split == "train"].state_fips))
     assert not (set(zip(out.year, out.state_fips)) & train_groups)
     assert all(math.isfinite(p) for p in out.prediction)
+
+
+def test_model_jobs_share_one_feature_table(spark, data_dir, features):
+    files = set(jobs._feature_rows(spark, data_dir).inputFiles())
+    assert set(jobs.assemble_feature_vectors(spark, data_dir).inputFiles()) == files

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from laborlens import jobs
 from laborlens.plans import persons
 from laborlens.sources import person_files
 
@@ -82,3 +83,14 @@ def test_subset_keeps_text_as_written(spark, tmp_dir):
     assert "msp" in out["missing"] and "yrnat" in out["missing"]
     files = [f for f in os.listdir(os.path.join(tmp_dir, "subset", "csv")) if f.endswith(".csv")]
     assert len(files) == 1
+
+
+def test_a_rerun_replaces_the_current_table(spark, tmp_dir):
+    _records(spark).write.parquet(os.path.join(tmp_dir, "person_records.parquet"))
+    assert jobs.current_version(spark, tmp_dir, "persons") is None
+    first = jobs.ingest_person_files(spark, tmp_dir)
+    before = jobs.current_version(spark, tmp_dir, "persons")
+    jobs.ingest_person_files(spark, tmp_dir)
+    current = jobs.current_version(spark, tmp_dir, "persons")
+    assert current != before
+    assert spark.read.parquet(f"{current}/table").count() == first.count() == 3
