@@ -19,7 +19,7 @@ from laborlens.config import (
 )
 from laborlens.operators import model as ml
 from laborlens.operators.sampling import sample_fraction, sample_rows
-from laborlens.plans import analysis, indices, labor, modeling, persons, refresh, rejects, wages
+from laborlens.plans import analysis, indices, labor, modeling, persons, refresh, rejects, trends, wages
 from laborlens.plans.integrate import INTEGRATED_COLUMNS, integrate
 from laborlens.sources import person_files as person_ingest
 from laborlens.sources.tables import read_csv, write_csv, write_parquet
@@ -329,6 +329,34 @@ def wage_sample_rows(spark: SparkSession, data_dir: str, seed: int | None = None
     return sample_rows(_wage_rows(spark, data_dir).select(*wages.WAGE_COLUMNS), 15, seed)
 
 
+# ---------------------------------------------------------------- trends and group comparisons
+
+def highest_unemployment_counties(spark: SparkSession, data_dir: str, year: int | None = None,
+                                  n: int = 10) -> DataFrame:
+    """The counties with the highest unemployment rate of a year, worst first."""
+    return trends.highest_unemployment(_county_rows(spark, data_dir), year, n)
+
+
+def state_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's rate from year to year beside national real wage growth."""
+    return trends.state_rate_trend(_state_rows(spark, data_dir), _macro(spark, data_dir))
+
+
+def occupation_real_wage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which occupations gained or lost purchasing power in each state."""
+    return trends.real_wage_growth(_wage_rows(spark, data_dir), _inflation(spark, data_dir))
+
+
+def occupation_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unemployment and wage of each major occupation group, by state and year."""
+    return trends.occupation_group_outcomes(_cleaned(spark, data_dir), _wage_rows(spark, data_dir))
+
+
+def education_gap_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unemployment and wages with and without a bachelor's degree."""
+    return trends.education_gap(_cleaned(spark, data_dir))
+
+
 # ---------------------------------------------------------------- model
 
 def _joined_features(spark: SparkSession, data_dir: str,

@@ -336,3 +336,43 @@ STATEMENTS["years_present"] = _with(COUNTY_CTE, WAGES_CTE, PERSONS_CTE, COST_CTE
  UNION ALL SELECT 'wages', year, count(*) FROM wages WHERE year IS NOT NULL GROUP BY year
  UNION ALL SELECT 'wage_growth', year, count(*) FROM growth GROUP BY year
  UNION ALL SELECT 'inflation', year, count(*) FROM inflation WHERE year IS NOT NULL GROUP BY year"""
+
+_ST = "lpad(CAST(st AS VARCHAR), CAST(greatest(length(CAST(st AS VARCHAR)), 2) AS INTEGER), '0')"
+STATEMENTS["highest_unemployment_counties"] = _with(COUNTY_CTE) + """
+ SELECT CAST(row_number() OVER (ORDER BY unemployment_rate DESC, fips) AS INTEGER) AS rank, * FROM (
+   SELECT year, fips, min(county_name) AS county_name, 100.0 * sum(unemployed) / sum(labor_force) AS unemployment_rate
+   FROM (SELECT DISTINCT * FROM county) WHERE year = (SELECT max(year) FROM county)
+     AND fips IS NOT NULL AND unemployed IS NOT NULL AND labor_force > 0 GROUP BY year, fips)
+ ORDER BY rank LIMIT 10"""
+STATEMENTS["state_rate_trend"] = _with(COUNTY_CTE, COST_CTE, PRICE_CTE) + """,
+ macro AS (SELECT g.year, avg(g.eci_pct_change - i.annual_inflation_pct) AS growth
+           FROM growth g JOIN inflation i ON g.year = i.year AND i.category = 'All items' GROUP BY g.year)
+ SELECT s.year, s.state_fips, s.state_unemployment_rate,
+        s.state_unemployment_rate - b.state_unemployment_rate AS rate_change, m.growth AS real_wage_growth,
+        m.growth - mb.growth AS real_wage_growth_change
+ FROM state s LEFT JOIN state b ON b.state_fips = s.state_fips AND b.year = s.year - 1
+ LEFT JOIN macro m ON m.year = s.year LEFT JOIN macro mb ON mb.year = s.year - 1"""
+STATEMENTS["occupation_real_wage_growth"] = _with(WAGES_CTE, PRICE_CTE) + """,
+ yearly AS (SELECT year, state_fips, occ_code, avg(a_median) AS a_median FROM wages
+            WHERE occ_code IS NOT NULL AND a_median IS NOT NULL GROUP BY ALL),
+ cpi AS (SELECT year, avg(annual_inflation_pct) AS pct FROM inflation WHERE category = 'All items' GROUP BY year)
+ SELECT y.year, y.state_fips, y.occ_code, y.a_median, 100 * (y.a_median - b.a_median) / b.a_median AS nominal_growth_pct,
+        pct AS cpi_inflation_pct, 100 * (y.a_median - b.a_median) / b.a_median - pct AS real_wage_growth
+ FROM yearly y JOIN yearly b ON b.state_fips = y.state_fips AND b.occ_code = y.occ_code AND b.year = y.year - 1
+ LEFT JOIN cpi ON cpi.year = y.year WHERE b.a_median > 0"""
+STATEMENTS["occupation_group_outcomes"] = _with(PERSONS_CTE, WAGES_CTE) + f""",
+ people AS (SELECT year, {_ST} AS state_fips, left({_strip('socp')}, 2) AS major_group, esr FROM cleaned
+            WHERE esr BETWEEN 1 AND 5 AND regexp_matches({_strip('socp')}, '^[0-9][0-9]'))
+ SELECT year, state_fips, major_group, count(*) AS labor_force, count(*) FILTER (WHERE esr = 3) AS unemployed,
+        100.0 * count(*) FILTER (WHERE esr = 3) / count(*) AS unemployment_rate,
+        (SELECT avg(a_median) FROM wages w WHERE w.year = people.year AND w.state_fips = people.state_fips
+           AND w.occ_code = people.major_group || '-0000') AS a_median
+ FROM people GROUP BY year, state_fips, major_group"""
+STATEMENTS["education_gap_by_state"] = _with(PERSONS_CTE) + f""",
+ parts AS (SELECT year, {_ST} AS state_fips, schl >= 21 AS degree, count(*) AS n,
+                  100.0 * count(*) FILTER (WHERE esr = 3) / count(*) AS rate, quantile_disc(wagp, 0.5) AS wage
+           FROM cleaned WHERE esr BETWEEN 1 AND 5 GROUP BY ALL)
+ SELECT year, state_fips, coalesce(d.n, 0) AS persons_degree, coalesce(o.n, 0) AS persons_other,
+        d.rate AS rate_degree, o.rate AS rate_other, o.rate - d.rate AS rate_gap,
+        d.wage AS wage_degree, o.wage AS wage_other, d.wage - o.wage AS wage_gap
+ FROM (SELECT * FROM parts WHERE degree) d FULL JOIN (SELECT * FROM parts WHERE NOT degree) o USING (year, state_fips)"""
