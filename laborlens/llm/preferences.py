@@ -6,8 +6,9 @@ Only assistant turns of a completion are trained on: each side carries its
 segments in order, with the character span of each and whether it counts.
 
 Every turn reads ``<|role|>\\ntext<|end|>\\n``; a null role is ``unknown`` and null
-text is empty.  Turns are ordered by ``turn`` (null first); of repeated turns of a
-side the smallest role and text counts.  Equal conversations give a full prompt
+text is empty.  The turns of a side are its distinct messages in the order of ``turn``
+(null first), role and text; messages that share a turn number all count, and the sides
+are compared place by place.  Equal conversations give a full prompt
 and empty completions, and so does a conversation that continues the other for the
 shorter side.  Rows without a ``pair_id`` belong to no pair and are left out.
 """
@@ -39,14 +40,17 @@ def format_preferences(turns: DataFrame, trained_role: str = "assistant") -> Dat
     """One row per pair from rows of ``pair_id``, ``is_chosen``, ``turn``, ``role`` and
     ``text``: ``pair_id``, ``prompt_turns``, ``prompt``, ``chosen``, ``rejected``,
     ``chosen_segments`` and ``rejected_segments``."""
-    said = F.struct(F.coalesce("role", F.lit("unknown")).alias("role"),
-                    F.coalesce("text", F.lit("")).alias("text"))
-    by_turn = (turns.filter(F.col("pair_id").isNotNull()).groupBy("pair_id", "turn")
-               .agg(F.min(F.when(F.col("is_chosen"), said)).alias("chosen"),
-                    F.min(F.when(~F.col("is_chosen"), said)).alias("rejected")))
-    paired = by_turn.groupBy("pair_id").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "chosen", "rejected"))).alias("turns"))
+    message = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"),
+                       F.coalesce("text", F.lit("")).alias("text"))
+    sorted_sides = turns.filter(F.col("pair_id").isNotNull()).groupBy("pair_id").agg(
+        F.sort_array(F.collect_set(F.when(F.col("is_chosen"), message))).alias("chosen"),
+        F.sort_array(F.collect_set(F.when(~F.col("is_chosen"), message))).alias("rejected"))
 
+    def said(turn: Column) -> Column:
+        return F.when(turn.isNotNull(), F.struct(turn["role"].alias("role"), turn["text"].alias("text")))
+
+    paired = sorted_sides.select("pair_id", F.zip_with("chosen", "rejected", lambda c, r: F.struct(
+        said(c).alias("chosen"), said(r).alias("rejected"))).alias("turns"))
     differs = F.transform("turns", lambda t: ~t["chosen"].eqNullSafe(t["rejected"]))
     first = F.array_position(differs, True).cast("int")
     shared = F.when(first > 0, first - 1).otherwise(F.size("turns"))

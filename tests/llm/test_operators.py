@@ -187,6 +187,19 @@ def test_preferences_share_one_prompt(spark):
     assert (got[2].prompt_turns, got[2].chosen, got[2].rejected_segments) == (1, "", [])
 
 
+def test_preferences_keep_messages_that_share_a_turn_number(spark):
+    # Invented chat turns.
+    shared = [(None, "system", "be kind"), (0, "user", "hi"), (0, "user", None), (1, "assistant", "a")]
+    rows = [(1, side, *m) for side in (True, False) for m in (*shared, shared[1])]
+    rows += [(1, True, 1, "assistant", "b"), (1, False, 1, "assistant", "c"), (1, False, 1, "user", "d")]
+    got, = preferences.format_preferences(spark.createDataFrame(
+        rows, "pair_id bigint, is_chosen boolean, turn bigint, role string, text string")).collect()
+    assert got.prompt == ("<|system|>\nbe kind<|end|>\n<|user|>\n<|end|>\n<|user|>\nhi<|end|>\n"
+                          "<|assistant|>\na<|end|>\n") and got.prompt_turns == 4
+    assert got.chosen == "<|assistant|>\nb<|end|>\n"
+    assert got.rejected == "<|assistant|>\nc<|end|>\n<|user|>\nd<|end|>\n"
+
+
 def test_quality_ranks_unseen_texts(spark):
     rows = [(i, prose(i, 60) if i % 2 else prose(i, 60).upper().replace(" ", "!! ")) for i in range(200)] + [(200, None)]
     found = table(spark, rows).select("doc_id", quality.features("text").alias("features"))
