@@ -4,8 +4,8 @@ One Aho-Corasick automaton finds all phrases in the text's words in a single
 pass.  Words are runs of ASCII letters and digits and of all other non-ASCII
 characters, with A to Z lower-cased, so punctuation and line breaks between the
 words of a phrase don't matter.  Where the automaton finds an identifier tag, the
-licence expression after it (``MIT OR (Apache-2.0 AND BSD-3-Clause)``) is read by a
-shunting-yard parser.
+licence expression after it (``MIT OR (Apache-2.0 AND BSD-3-Clause)``), up to the next tag
+or the line's end, is read by a shunting-yard parser.
 
 The score says how freely the text may be reused: 1 for licences that ask for
 attribution only, less for those with conditions, 0 where nothing is stated.  Of
@@ -29,7 +29,8 @@ from laborlens.llm.arrow import id_texts, to_batch
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-TAG = re.compile(r"(?i)spdx[\W_]*license[\W_]*identifier\s*:?[ \t]*([^\r\n]*)")
+TAG = re.compile(r"(?i)spdx[\W_]*license[\W_]*identifier\s*:?[ \t]*")
+LINE = re.compile(r"[^\r\n]*")
 TOKEN = re.compile(r"\s*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
 
 #: Phrases whose places are counted, with their labels.
@@ -147,8 +148,10 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
             noted.add(NOTICE_PHRASES[phrase])
         else:
             tagged = True
-    for match in TAG.finditer(text) if tagged else ():
-        families, free = evaluate(match[1])
+    tags = list(TAG.finditer(text)) if tagged else []
+    ends = [*(t.start() for t in tags[1:]), len(text)]
+    for tag, end in zip(tags, ends, strict=False):
+        families, free = evaluate(LINE.match(text, tag.end(), end)[0])
         named |= families
         scores += [] if free is None else [free]
     scores += [FREEDOM[x] for x in base | noted]

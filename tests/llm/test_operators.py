@@ -147,6 +147,11 @@ def test_license_phrases_and_expressions(spark):
     assert licenses.to_postfix("a or b and c with d") == ["a", "b", "c", "d", "with", "and", "or"]
 
 
+def test_every_identifier_tag_of_a_line_counts():
+    text = "SPDX-License-Identifier: MIT some text SPDX-License-Identifier: GPL-3.0-only\nApache-2.0"
+    assert licenses.scan_text(text, licenses.build_automaton())[-2:] == ("gpl,mit", 0.4)
+
+
 def test_url_rules(spark):
     urls = ["http://x.example.org/es/1", "https://EXAMPLE.org/en/12?q#f", "http://a.com/de", "http://a.com/de/",
             "http://cheap-pills.net/", "example.org/es/", None, "ftp://notexample.org/es/1"]
