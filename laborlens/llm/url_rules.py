@@ -52,8 +52,8 @@ class Rule:
 
 #: Spam and adult sites, and pages without prose.
 DEFAULT_PATTERNS = (
-    Rule.blocking(r"(?i)^[^/]*\b(cheap|buy|discount)-?pills\b", "pills"),
-    Rule.blocking(r"(?i)^[^/]*\bcasino\b", "casino"),
+    Rule.blocking(r"(?i)^[^/]*\b(cheap|buy|discount)-pills\b", "pills"),
+    *(Rule.blocking(rf"(?i)^[^/]*\b{word}\b", word) for word in ("cheappills", "buypills", "discountpills", "casino")),
     Rule.blocking(r"(?i)^[^/]*\b(porn|xxx)\b"),
     Rule.blocking(r"(?i)/(login|signin|cart|checkout)(/|$|\.)"),
 )

@@ -168,6 +168,13 @@ def test_url_rules(spark):
         None: ("", "", None, "allow"), urls[7]: ("notexample.org", "/es/1", "org/", "allow")}
 
 
+def test_default_patterns_block_words_written_together(spark):
+    hosts = [f"www.{word}{hyphen}pills.com" for word in ("cheap", "buy", "discount") for hyphen in ("", "-")]
+    pages = spark.createDataFrame([(f"http://{h}/x",) for h in [*hosts, "www.pills.com"]], "url string")
+    judged = url_rules.judge_urls(pages, url_rules.DEFAULT_PATTERNS).filter("verdict = 'block'")
+    assert sorted(r.host for r in judged.collect()) == sorted(hosts)
+
+
 def test_leaks_are_found_inside_long_texts(spark):
     items = spark.createDataFrame([(k, prose(100 + k, 30)) for k in range(50)] + [(99, None)], "item_id bigint, text string")
     leaked = dict(items.collect())
