@@ -32,7 +32,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def keep_without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return decontamination.without_leaks(docs, decontamination.halves(read_table(spark, data_dir, "benchmark")))
+    return decontamination.without_leaks(docs, decontamination.without_answers(read_table(spark, data_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

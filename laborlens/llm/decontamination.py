@@ -12,7 +12,7 @@ can reach the threshold are scored (block-max WAND, for many passages at a time)
 Bounds never drop an entry that reaches the threshold.
 
 A retrieved item counts as leaked when the document also holds at least MIN_OVERLAP of
-the five-word runs of its question, and as much of its answer.
+the five-word runs of its question, and as much of its answer if it has one.
 
 Items without words never match, and neither do empty and null texts.  Repeated items
 are reported one by one.
@@ -190,13 +190,9 @@ def find_leaks(text: Column, index: ItemIndex) -> Column:
     return leaks(text)
 
 
-def halves(items: DataFrame) -> DataFrame:
-    """Items that are one ``text``: the first half of its words asks, the rest answers."""
-    words = F.split(F.coalesce("text", F.lit("")), " ")
-    half = F.ceil(F.size("words") / 2).cast("int")
-    return items.withColumn("words", words).select(
-        "item_id", F.array_join(F.slice("words", 1, half), " ").alias("question"),
-        F.array_join(F.slice("words", half + 1, F.size("words")), " ").alias("answer"))
+def without_answers(items: DataFrame) -> DataFrame:
+    """Items that are one ``text``: all of it is the question, and there is no answer."""
+    return items.select("item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
 
 
 def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that each document holds."""
-    items = decontamination.halves(read_table(spark, data_dir, "benchmark"))
+    items = decontamination.without_answers(read_table(spark, data_dir, "benchmark"))
     return decontamination.leaked_items(read_table(spark, data_dir, "documents"), items)
 
 

@@ -180,13 +180,21 @@ def test_leaks_are_found_inside_long_texts(spark):
     leaked = dict(items.collect())
     docs = [(1, prose(1, 500) + " " + leaked[7] + " " + prose(2, 500)), (2, prose(3, 900)), (3, leaked[8][:90]),
             (4, None), (5, leaked[9].upper().replace("É", "é"))]
-    halved = decontamination.halves(items)
-    found = decontamination.leaked_items(table(spark, docs), halved).collect()
+    asked = decontamination.without_answers(items)
+    found = decontamination.leaked_items(table(spark, docs), asked).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (5, 9)}
-    left = decontamination.without_leaks(table(spark, docs), halved)
+    left = decontamination.without_leaks(table(spark, docs), asked)
     assert sorted(r.doc_id for r in left.collect()) == [2, 3, 4] and left.columns[:2] == ["doc_id", "text"]
 
 
+def test_most_of_an_item_without_answer_is_a_leak(spark):
+    items = spark.createDataFrame([(k, prose(100 + k, 40)) for k in range(50)], "item_id bigint, text string")
+    start = " ".join(dict(items.collect())[7].split()[:28])
+    docs = table(spark, [(1, f"{prose(1, 200)} {start} {prose(2, 200)}")])
+    found = decontamination.leaked_items(docs, decontamination.without_answers(items)).collect()
+    assert [(r.item_id, r.question_overlap) for r in found] == [(7, 24 / 36)]
+
+
 def test_preferences_share_one_prompt(spark):
     # Invented chat turns.
     rows = [(1, True, 0, "user", "hi"), (1, True, 1, "assistant", "hello"), (1, False, 0, "user", "hi"),
