@@ -14,7 +14,9 @@ strings that can repeat are sorted:
    further; all strings of the others start earlier there.
 3. The suffixes that begin the remaining runs' strings are put in order, deep-shallow: a
    multikey sort over eight bytes at a time to a shallow depth, and for those still equal
-   then, blind tries that compare only where a group's members part.
+   then, blind tries that compare only where a group's members part.  Anchors with more than
+   CONTEXTS runs, like a sentence that many documents share, are dealt out string by string
+   instead, so no task has to hold all of an anchor's runs.
 
 Null text counts as empty.  A null id ranks after all others.  Rows that repeat an id and
 a text take nothing from each other.
@@ -38,6 +40,7 @@ from laborlens.llm.words import BYTE_VALUES, mix, prefix_hashes, text_bytes
 LENGTH = 100
 GRAM = 32
 SHALLOW = 16
+CONTEXTS = 1000
 SEGMENT = 1 << 23
 BATCH_BYTES = 8 << 20
 
@@ -200,6 +203,18 @@ def compare_first_runs(firsts: DataFrame) -> DataFrame:
             .mapInArrow(compare, "row_hash bigint, start bigint, end bigint"))
 
 
+def compare_strings(firsts: DataFrame) -> DataFrame:
+    """The same as ``compare_first_runs``, with every string grouped on its own by its digest."""
+    nth = F.explode(F.sequence(F.lit(0), F.col("strings").cast("int") - 1))
+    strings = firsts.select("row_hash", "place", "bytes", nth.alias("nth")).select(
+        "row_hash", F.unhex(F.md5(F.substring("bytes", F.col("nth") + 1, LENGTH))).alias("string"),
+        F.struct("place.no_id", "place.doc_id", (F.col("place.start") + F.col("nth")).alias("start")).alias("place"))
+    repeated = (strings.groupBy("string").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+                .filter("n > 1").drop("n"))
+    return (strings.join(repeated, "string").filter(F.col("place") > F.col("first"))
+            .select("row_hash", "place.start", (F.col("place.start") + LENGTH).alias("end")))
+
+
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and
     ``kept_bytes``, the bytes that stay."""
@@ -246,6 +261,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     later = (runs.join(firsts.select("key", "run", F.col("place").alias("first")), ["key", "run"])
              .filter(place > F.col("first"))
              .select("row_hash", "start", (F.col("start") + F.col("strings") + (LENGTH - 1)).alias("end")))
-    covered = later.unionByName(compare_first_runs(firsts.drop("place")))
+    crowded = saved(firsts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > CONTEXTS).select("key"),
+                    "crowded_anchors")
+    covered = (later.unionByName(compare_first_runs(firsts.drop("place").join(crowded, "key", "left_anti")))
+               .unionByName(compare_strings(firsts.join(crowded, "key", "left_semi"))))
     spans = saved(covered.groupBy("row_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
     return remove_spans(docs, spans)

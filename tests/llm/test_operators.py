@@ -80,7 +80,10 @@ def test_blocks_of_a_large_cluster_lose_no_link(spark, texts, monkeypatch):
     assert {r.doc_id: r.component_id for r in ngram_join.near_copies(docs, 3, 90).collect()} == whole
 
 
-def test_repeats_match_every_window(spark, texts):
+@pytest.mark.parametrize("contexts", [suffix_dedup.CONTEXTS, 1])
+def test_repeats_match_every_window(spark, texts, contexts, monkeypatch):
+    """With the second number every anchor with several contexts is dealt out string by string."""
+    monkeypatch.setattr(suffix_dedup, "CONTEXTS", contexts)
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
