@@ -77,9 +77,24 @@ def test_blocks_of_a_large_cluster_lose_no_link(spark, texts, monkeypatch):
     whole = {r.doc_id: r.component_id for r in ngram_join.near_copies(docs, 3, 90).collect()}
     monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", 3)
     monkeypatch.setattr(ngram_join, "FREQUENT", 2)
+    monkeypatch.setattr(ngram_join, "LEADERS", 1)
     assert {r.doc_id: r.component_id for r in ngram_join.near_copies(docs, 3, 90).collect()} == whole
 
 
+def test_blocks_grow_with_a_cluster_not_with_its_square(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 1000)
+    members = spark.range(2000).selectExpr("0L as cluster", "id as node", "100L as n_shingles")
+    banded = ngram_join.bands(members, 90)
+    sizes = [r["count"] for r in ngram_join.first_blocks(banded).groupBy("block").count().collect()]
+    assert max(sizes) < 60 and sum(sizes) < 2 * 2000 * 4
+    linked = members.selectExpr("node", "if(node < 1995, 0L, node) as component")
+    apart = ngram_join.blocks_apart(banded, linked)
+    assert apart.count() < 2 * 2000 * 2
+    met = apart.alias("x").join(apart.alias("y"), "block").selectExpr("x.node as a", "y.node as b").filter("a >= 1995 and a != b")
+    assert met.distinct().count() == 5 * 1999
+    assert ngram_join.blocks_apart(banded, members.selectExpr("node", "0L as component")).isEmpty()
+
+
 @pytest.mark.parametrize("contexts", [suffix_dedup.CONTEXTS, 1])
 def test_repeats_match_every_window(spark, texts, contexts, monkeypatch):
     """With the second number every anchor with several contexts is dealt out string by string."""
