@@ -1,8 +1,8 @@
 """Token ids of texts, and how many tokens a collection holds at any context limit.
 
 ``WordEncoder`` gives the same ids as encoding each text whole, for tokenizers that
-split texts at blanks before they merge characters.  It encodes every distinct word
-once and keeps the result, which is several times faster on prose.
+split texts at blanks before they merge characters.  It remembers the ids of words in use,
+which is several times faster on prose.
 
 ``length_histogram`` counts documents by encoded length.  ``context_limits`` adds the
 running sums that answer, for a limit at any of those lengths, how many documents fit
@@ -13,22 +13,41 @@ and has no tokens.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from laborlens.llm.decontamination import expand
+
 WORD_END = "</w>"
 WORDS_AT_ONCE = 64
+TEXTS_AT_ONCE = 2000
+
+
+def as_encoded(word: str) -> str:
+    """A word as the tokenizer sees it, composed and in lower case."""
+    if word.isascii():
+        return word.lower()
+    # Lower-casing whole words would give a final capital sigma another letter.
+    return unicodedata.normalize("NFC", word).replace("\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER SIGMA}").lower()
 
 
 class WordEncoder:
-    """Encodes texts to little-endian 32-bit ids.  ``keep`` bounds the words whose
-    ids are remembered."""
+    """Encodes texts to little-endian 32-bit ids.
+
+    Words are remembered in two generations of about ``keep`` each.  A full young one
+    replaces the old one, from which words come back when they occur again, so only
+    words out of use are forgotten.
+    """
 
     def __init__(self, path: str, keep: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -38,28 +57,49 @@ class WordEncoder:
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.keep = keep
         self.known: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        """The ids of each text; null has none."""
+        texts = pa.array(texts, pa.large_string()).fill_null("")
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
         if len(self.known) > self.keep:
-            self.known.clear()
-        self._learn(set().union(*split) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _learn(self, chunks: set[str]) -> None:
+            self.known, self.old = {}, self.known
+        distinct = words.dictionary.to_pylist()
+        self._learn(self._forgotten(distinct))
+        found = [self.known[w] for w in distinct]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids, places = np.frombuffer(b"".join(found), "<u4"), words.indices.to_numpy()
+        ids = ids[expand((np.cumsum(sizes) - sizes)[places], sizes[places])[0]]
+        ends = np.concatenate([[0], np.cumsum(sizes[places])])[split.offsets.to_numpy()]
+        return [ids[start:end].tobytes() for start, end in pairwise(ends.tolist())]
+
+    def _forgotten(self, words: Iterable[str]) -> list[str]:
+        """The words that neither generation knows; those of the old one become young again."""
+        known, old, missing = self.known, self.old, []
+        for word in words:
+            if word not in known:
+                if word in old:
+                    known[word] = old[word]
+                else:
+                    missing.append(word)
+        return missing
+
+    def _learn(self, chunks: list[str]) -> None:
         """Chunks of letters with at most a full stop or comma behind them are put
         together from their parts; all others are encoded as they are."""
         parts, other, letters = {}, [], set()
         for chunk in chunks:
             mark = chunk[-1:] if chunk[-1:] in (".", ",") else ""
             word = chunk[:-1] if mark else chunk
+            word = as_encoded(word)
             if word.isalpha():
-                word = word.lower() if word.isascii() else word
                 parts[chunk] = word, mark
                 letters.add(word)
             else:
                 other.append(chunk)
-        letters = list(letters - self.known.keys())
+        letters = self._forgotten(letters)
         groups = [letters[i:i + WORDS_AT_ONCE] for i in range(0, len(letters), WORDS_AT_ONCE)]
         for group, ids in zip(groups, self._ids([" ".join(g) for g in groups]), strict=True):
             ends = np.flatnonzero(self.ends_word[ids]) + 1
@@ -94,8 +134,8 @@ def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
     def lengths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                found = encoder.encode(batch["text"].iloc[at:at + 500])
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                found = encoder.encode(batch["text"].iloc[at:at + TEXTS_AT_ONCE])
                 yield pd.DataFrame({"n_tokens": [len(x) // 4 for x in found]})
 
     return (docs.select("text").mapInPandas(lengths, "n_tokens bigint")
