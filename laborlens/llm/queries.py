@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.config import read_table
-from laborlens.llm import decontamination, exact_dedup, licenses, ngram_join, packing, quality, suffix_dedup, tokens, url_rules
+from laborlens.llm import decontamination, exact_dedup, filter_audit, licenses, ngram_join, packing, quality, suffix_dedup, tokens, url_rules
 from laborlens.llm.storage import saved
 
 SITE_RULES = (
@@ -84,3 +84,8 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes that stand earlier."""
     return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept_bytes")
+
+
+def audit_document_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove in every order, by language."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
