@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.config import read_table
-from laborlens.llm import decontamination, exact_dedup, filter_audit, licenses, ngram_join, packing, quality, suffix_dedup, tokens, url_rules
+from laborlens.llm import decontamination, exact_dedup, filter_audit, licenses, ngram_join, packing, quality, simhash, suffix_dedup, tokens, url_rules
 from laborlens.llm.storage import saved
 
 SITE_RULES = (
@@ -89,3 +89,8 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_document_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five filters remove in every order, by language."""
     return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def group_similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents connected by fingerprints that differ in two bits at most."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3)
