@@ -187,13 +187,22 @@ def ingest_person_files(spark: SparkSession, data_dir: str) -> DataFrame:
         new_version_dir(published_dir(spark, data_dir, "persons")))["table"]
 
 
+def load_person_csvs(spark: SparkSession, root: str) -> DataFrame:
+    """The raw yearly person CSVs below ``root`` as one typed table, written as
+    Parquet by year with a report of every file beside it.  A rerun replaces
+    the table that ``current_version(..., "person_csvs")`` names."""
+    return person_ingest.load_csv_folder(
+        spark, root, new_version_dir(published_dir(spark, root, "person_csvs")))["table"]
+
+
 # What each published table writes last.
-LAST_WRITTEN = {"persons": "coverage/_SUCCESS", "refresh": "summary/_SUCCESS"}
+LAST_WRITTEN = {"persons": "coverage/_SUCCESS", "person_csvs": "files/_SUCCESS", "refresh": "summary/_SUCCESS"}
 
 
 def current_version(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """The folder of the newest complete run of ``ingest_person_files``
-    ("persons") or ``refresh_all`` ("refresh"), or None before the first."""
+    """The folder of the newest complete run of ``ingest_person_files`` ("persons"),
+    ``load_person_csvs`` ("person_csvs") or ``refresh_all`` ("refresh"), or None
+    before the first."""
     return latest_version_dir(spark, published_dir(spark, data_dir, name), LAST_WRITTEN[name])
 
 

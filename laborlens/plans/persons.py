@@ -49,18 +49,22 @@ def _typed(c: str) -> Column:
     return F.col(c).try_cast(_TYPES.get(c, IntegerType()))
 
 
+def typed_columns(records: DataFrame) -> list[Column]:
+    """The twenty survey columns and ``year`` in their types; what ``records`` lacks is NULL."""
+    present = set(records.columns)
+    return [*((_typed(c) if c in present else F.lit(None).cast(_TYPES.get(c, IntegerType()))).alias(c)
+              for c in PERSON_COLUMNS), F.col("year").cast("int").alias("year")]
+
+
 def ingest(records: DataFrame, skip_years: Iterable[int] = DEFAULT_SKIP_YEARS) -> DataFrame:
     """Person rows of kept years with the twenty survey columns and year.
 
     Columns are matched by name; a column the input lacks is NULL.  Repeated
     rows and late-arriving rows stay, in their own year.
     """
-    present = set(records.columns)
-    cols = [(_typed(c) if c in present else F.lit(None).cast(_TYPES.get(c, IntegerType()))).alias(c)
-            for c in PERSON_COLUMNS]
     skip = list(skip_years)
     kept = records.filter(~F.col("year").isin(skip)) if skip else records
-    return kept.select(*cols, F.col("year").cast("int").alias("year"))
+    return kept.select(*typed_columns(records))
 
 
 def usable(df: DataFrame) -> Column:

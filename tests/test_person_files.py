@@ -8,7 +8,6 @@ import os
 import pytest
 
 from laborlens import jobs
-from laborlens.plans import persons
 from laborlens.sources import person_files
 
 
@@ -26,8 +25,7 @@ def test_header_drift_and_year_discovery(spark, tmp_dir):
     os.makedirs(f"{root}/2021", exist_ok=True)
     manifest = person_files.file_manifest(spark, root)
     assert sorted(r.year for r in manifest.collect()) == [2019, 2019]
-    records = person_files.read_person_csvs(spark, [r.path for r in manifest.collect()])
-    loaded = persons.ingest(records)
+    loaded = person_files.parse_csvs(spark, person_files.inspect_csvs(spark, manifest))
     got = sorted((r.st, r.agep, r.wkw, r.year) for r in loaded.collect())
     assert got == [(1, 30, None, 2019), (2, 40, 1, 2019)]
     assert person_files.file_manifest(spark, os.path.join(tmp_dir, "missing")).count() == 0
@@ -66,6 +64,8 @@ def test_ingest_writes_table_and_reports(spark, tmp_dir):
     assert cov[2020].loaded is False and cov[None].row_count == 4 and cov[None].file_count == 3
     rejects = {(r.source_file, r.missing_column) for r in out["file_rejects"].collect()}
     assert ("pums/2019/a.csv", "wkw") in rejects and ("pums/2021/b.csv", "st") in rejects
+    stored = spark.read.parquet(os.path.join(tmp_dir, "persons", "file_rejects"))
+    assert {(r.source_file, r.missing_column) for r in stored.collect()} == rejects
     # A rerun into the same folder is refused unless replacing is asked for,
     # and then it replaces the table rather than appending to it.
     with pytest.raises(Exception):
