@@ -19,7 +19,9 @@ from laborlens.config import (
 )
 from laborlens.operators import model as ml
 from laborlens.operators.sampling import sample_fraction, sample_rows
-from laborlens.plans import analysis, indices, labor, modeling, persons, refresh, rejects, trends, wages
+from laborlens.plans import (
+    analysis, forecast, indices, labor, modeling, persons, refresh, rejects, selection, trends, wages,
+)
 from laborlens.plans.integrate import INTEGRATED_COLUMNS, integrate
 from laborlens.sources import person_files as person_ingest
 from laborlens.sources.tables import read_csv, write_csv, write_parquet
@@ -27,6 +29,7 @@ from laborlens.sources.tables import read_csv, write_csv, write_parquet
 log = logging.getLogger("laborlens.jobs")
 
 UNEMPLOYMENT_MODEL = "unemployment_model"
+GROUPED_MODEL = "grouped_split_model"
 
 
 def _persist_parquet(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -451,13 +454,14 @@ def _train(spark: SparkSession, data_dir: str, numeric: list[str], by_group: boo
     return out
 
 
-def _latest_model_version(spark: SparkSession, data_dir: str) -> str:
-    """Newest complete unemployment-model version for these inputs, training
-    one first when there is none."""
-    base = model_dir(spark, data_dir, UNEMPLOYMENT_MODEL, MODEL_INPUTS)
+def _latest_model_version(spark: SparkSession, data_dir: str, numeric: list[str] = modeling.FULL_FEATURES,
+                          by_group: bool = False, name: str = UNEMPLOYMENT_MODEL) -> str:
+    """Newest complete version of a model for these inputs, training one
+    first when there is none."""
+    base = model_dir(spark, data_dir, name, MODEL_INPUTS)
     version = latest_version_dir(spark, base, DONE_MARKER)
     if version is None:
-        _train(spark, data_dir, modeling.FULL_FEATURES, False, UNEMPLOYMENT_MODEL)
+        _train(spark, data_dir, numeric, by_group, name)
         version = latest_version_dir(spark, base, DONE_MARKER)
     return version
 
@@ -477,7 +481,41 @@ def train_model_without_person_features(spark: SparkSession, data_dir: str) -> D
 def train_model_grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model with whole state-years held out and labor totals removed."""
     return _train(spark, data_dir, modeling.NO_LABOR_FEATURES, True,
-                  "grouped_split_model").select(*modeling.PREDICTION_COLUMNS)
+                  GROUPED_MODEL).select(*modeling.PREDICTION_COLUMNS)
+
+
+def select_unemployment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models and settings compared on state-years they never saw.  The best
+    one is trained on all rows and saved beside the comparison."""
+    version = new_version_dir(model_dir(spark, data_dir, "selected_model", MODEL_INPUTS))
+    features = _feature_rows(spark, data_dir)
+    write_parquet(selection.cross_validate(features, modeling.NO_LABOR_FEATURES), f"{version}/candidates", single_file=True)
+    compared = spark.read.parquet(f"{version}/candidates")
+    best = compared.filter("chosen").first()
+    chosen = selection.Candidate(best["family"], best["depth"], best["iterations"], best["step"])
+    selection.fit_candidate(features, modeling.NO_LABOR_FEATURES, chosen).write().save(f"{version}/model")
+    log.info("selected %s with mae %s; saved at %s/model", chosen, best["mae"], version)
+    return compared
+
+
+def factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the grouped-split model relies on when it predicts unseen state-years."""
+    numeric = modeling.NO_LABOR_FEATURES
+    version = _latest_model_version(spark, data_dir, numeric, True, GROUPED_MODEL)
+    test = modeling.split(_feature_rows(spark, data_dir), by_group=True).filter("split = 'test'")
+    return selection.factor_importance(
+        PipelineModel.load(f"{version}/model"), test, [*numeric, *ml.CATEGORY_COLUMNS],
+        spark.read.parquet(f"{version}/report").first()["mae"])
+
+
+def forecast_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's rate in the coming year, and in the newest known one as a test."""
+    figures = materialize(forecast.yearly_figures(
+        _state_rows(spark, data_dir), _macro(spark, data_dir), persons.state_profile(_cleaned(spark, data_dir))))
+    found = _persist_parquet(spark, forecast.forecast_states(figures), "state_rate_forecasts")
+    for r in forecast.forecast_errors(found).collect():
+        log.info("forecast of %s: mean absolute error %s, repeating the last rate %s", r["year"], r["mae"], r["mae_repeating"])
+    return found
 
 
 def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

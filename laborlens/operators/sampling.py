@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _UNIT = float(1 << 53)
@@ -57,3 +57,23 @@ def sample_rows(df: DataFrame, k: int = 15, seed: int | None = None) -> DataFram
     """
     key = F.rand(seed) if seed is not None else F.rand()
     return df.orderBy(key).limit(k)
+
+
+def shuffled_places(df: DataFrame, keys: Sequence[str], seed: int = 42, by: Sequence[str] = (),
+                    bucket_rows: int = 100_000) -> DataFrame:
+    """Number the rows from 0 in random order, without gaps, as ``place``; each group of ``by`` on
+    its own.  ``keys`` name a row within its group.
+
+    Rows go to buckets of about ``bucket_rows`` by a hash.  Only the buckets' sizes are added up in
+    order, and each bucket is sorted by itself.
+    """
+    buckets = -(-df.count() // bucket_rows)
+    unit = hash_unit(seed, *keys, *by)
+    drawn = df.withColumns({"_unit": unit, "_bucket": F.floor(unit * buckets)})
+    sizes = drawn.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.partitionBy(*by).orderBy("_bucket")) - F.col("_size")
+    starts = sizes.select(*by, "_bucket", before.alias("_start"))
+    within = Window.partitionBy(*by, "_bucket").orderBy("_unit", *keys)
+    return (drawn.join(starts, [*by, "_bucket"])
+            .withColumn("place", F.col("_start") + F.row_number().over(within) - 1)
+            .drop("_unit", "_bucket", "_start"))
