@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "spark.laborlens.outputDir"
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -66,23 +67,31 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def file_listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """All files that hold data below ``paths``: ``path``, by which it can be read, ``file_path`` as
+    rows' file metadata spells it, ``length`` and ``modified``.  Spark lists them; none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.select("path", F.col("_metadata.file_path").alias("file_path"), "length",
+                        F.col("_metadata.file_modification_time").alias("modified"))
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str, tables) -> str:
-    """A digest of the input tables' files (path, size, modification time),
-    read from directory metadata only; it changes whenever an input does."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for table in sorted(tables):
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{table}.parquet")
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            entries.append(f"{table}:missing")
-            continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.md5("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+    """A digest of the input tables' files (path, length, modification time); it
+    changes whenever an input does.  The files are digested by Spark, so the
+    driver's work doesn't grow with their number."""
+    paths = [f"{data_dir.rstrip('/')}/{table}.parquet" for table in sorted(tables)]
+    found = [path for path in paths if has_files(spark, path)]
+    digest = None
+    if found:
+        each = F.xxhash64("file_path", "length", "modified").cast("decimal(20,0)")
+        digest = file_listing(spark, found).agg(F.count(F.lit(1)), F.sum(each)).first()
+    return hashlib.md5(repr((len(paths) - len(found), digest and tuple(digest))).encode()).hexdigest()[:16]
 
 
 def model_dir(spark: SparkSession, data_dir: str, name: str, tables=()) -> str:

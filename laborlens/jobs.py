@@ -9,6 +9,7 @@ returned DataFrame starts from stored files rather than a long lineage.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from laborlens.plans import (
 )
 from laborlens.plans.integrate import INTEGRATED_COLUMNS, integrate
 from laborlens.sources import person_files as person_ingest
+from laborlens.sources.file_summaries import FILE_KEYS, summarize_files
 from laborlens.sources.tables import read_csv, write_csv, write_parquet
 
 log = logging.getLogger("laborlens.jobs")
@@ -181,6 +183,17 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return persons.clean(_loaded(spark, data_dir))
 
 
+def _person_file_sums(spark: SparkSession, data_dir: str, name: str,
+                      summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``summarize`` gives for each file of the person records, kept years only."""
+    def typed(rows: DataFrame) -> DataFrame:
+        kept = rows.filter(~F.col("year").isin(*persons.DEFAULT_SKIP_YEARS))
+        return summarize(kept.select(*FILE_KEYS, *persons.typed_columns(kept)))
+
+    return summarize_files(spark, f"{data_dir.rstrip('/')}/person_records.parquet",
+                           published_dir(spark, data_dir, name), typed)
+
+
 def ingest_person_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All kept years' person rows, written as Parquet partitioned by year,
     with the file report and coverage report written beside it.  A rerun
@@ -252,8 +265,10 @@ def subset_person_year(spark: SparkSession, data_dir: str, year: int = 2019) ->
 
 
 def state_person_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State-year person features with approximate medians."""
-    return persons.state_profile(_cleaned(spark, data_dir), exact=False)
+    """State-year person features with approximate medians, merged from what
+    is kept of each input file; only new files are read."""
+    return persons.profile_from_sketches(_person_file_sums(
+        spark, data_dir, "person_profile_sums", lambda rows: persons.profile_sums(persons.clean(rows), FILE_KEYS)))
 
 
 def state_person_profile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -594,8 +609,10 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values and summary statistics of every person column for the
-    loaded and the cleaned stage, from one scan of the loaded table."""
-    return persons.stage_profile(_loaded(spark, data_dir))
+    loaded and the cleaned stage, merged from what is kept of each input file;
+    only new files are read."""
+    return persons.profile_from_sums(_person_file_sums(
+        spark, data_dir, "person_column_sums", lambda rows: persons.column_sums(rows, FILE_KEYS)))
 
 
 def person_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,47 +84,59 @@ def clean(persons: DataFrame) -> DataFrame:
         for c in persons.columns])
 
 
-def stage_profile(persons: DataFrame) -> DataFrame:
-    """Per column, for the loaded and the cleaned stage: missing values,
-    stage rows, and count, mean, sample deviation, minimum and maximum of
-    the numeric columns, all from one scan of the loaded table.
+def column_sums(persons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Partial statistics of every column, per group of ``by`` and apart for usable rows.
 
-    The cleaned stage is derived row by row (usable rows, fills applied), so
-    both stages are measured together.
+    Sums of groups, files or runs add up in ``profile_from_sums``.
     """
-    keep = usable(persons)
-    cols = list(PERSON_COLUMNS) + ["year"]
-    aggs = [F.count(F.lit(1)).alias("loaded__total"),
-            F.count_if(keep).alias("cleaned__total")]
-    for c in cols:
-        after = F.col(c) if c not in FILL_VALUES else F.coalesce(F.col(c), F.lit(FILL_VALUES[c]))
-        for stage, v in (("loaded", F.col(c)), ("cleaned", F.when(keep, after))):
-            pre = f"{stage}__{c}"
-            if stage == "loaded":
-                aggs.append(F.count_if(v.isNull()).alias(f"{pre}__missing"))
-            else:
-                aggs.append(F.count_if(keep & after.isNull()).alias(f"{pre}__missing"))
-            if c in NUMERIC_PERSON_COLUMNS:
-                x = v.cast("double")
-                aggs += [F.count(x).alias(f"{pre}__n"), F.avg(x).alias(f"{pre}__mean"),
-                         F.stddev_samp(x).alias(f"{pre}__sd"), F.min(x).alias(f"{pre}__min"),
-                         F.max(x).alias(f"{pre}__max")]
-    wide = persons.agg(*aggs)
-    entries = []
-    for stage in ("loaded", "cleaned"):
-        for c in cols:
-            pre = f"{stage}__{c}"
-            numeric = c in NUMERIC_PERSON_COLUMNS
-
-            def stat(name, dtype="double", pre=pre, numeric=numeric):
-                return F.col(f"{pre}__{name}") if numeric else F.lit(None).cast(dtype)
-            entries.append(F.struct(
-                F.lit(stage).alias("stage"), F.lit(c).alias("column_name"),
-                F.col(f"{pre}__missing").alias("missing"), F.col(f"{stage}__total").alias("total"),
-                stat("n", "bigint").alias("n"), stat("mean").alias("mean"),
-                F.when(stat("n", "bigint") >= 2, stat("sd")).alias("stddev"),
-                stat("min").alias("min_value"), stat("max").alias("max_value")))
-    return wide.select(F.inline(F.array(*entries)))
+    aggs = [F.count(F.lit(1)).alias("rows"), F.count("socp").alias("n_socp")]
+    for c in NUMERIC_PERSON_COLUMNS:
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"n_{c}"), F.avg(x).alias(f"mean_{c}"), (F.var_pop(x) * F.count(x)).alias(f"spread_{c}"),
+                 F.min(x).alias(f"min_{c}"), F.max(x).alias(f"max_{c}")]
+    return persons.groupBy(*by, usable(persons).alias("usable")).agg(*aggs)
+
+
+def profile_from_sums(sums: DataFrame) -> DataFrame:
+    """Per column, for the loaded and the cleaned stage: missing values, stage rows, and count,
+    mean, sample deviation, minimum and maximum of the numeric columns.
+
+    The cleaned stage has the usable rows.  Where cleaning fills gaps, the filled values are one
+    more group of equal values.
+    """
+    def entry(stage: str, c: str, n: Column, missing: Column, total: Column, mean: Column, spread: Column, low: Column, high: Column):
+        return F.struct(F.lit(stage).alias("stage"), F.lit(c).alias("column_name"), missing.alias("missing"), total.alias("total"),
+                        n.alias("n"), mean.alias("mean"), spread.alias("spread"), low.alias("min_value"), high.alias("max_value"))
+
+    none, zero, entries = F.lit(None).cast("double"), F.lit(0).cast("bigint"), []
+    for c in (*PERSON_COLUMNS, "year"):
+        n, numeric = F.col(f"n_{c}"), c in NUMERIC_PERSON_COLUMNS
+        stats = [F.col(f"{s}_{c}") if numeric else none for s in ("mean", "spread", "min", "max")]
+        gaps, fill = F.col("rows") - n, F.lit(float(FILL_VALUES[c])) if numeric and c in FILL_VALUES else none
+        entries.append(entry("loaded", c, n, gaps, F.col("rows"), *stats))
+        missing = zero if c in FILL_VALUES else gaps
+        entries.append(F.when(F.col("usable"), entry("cleaned", c, n, missing, F.col("rows"), *stats)))
+        if c in FILL_VALUES:
+            entries.append(F.when(F.col("usable") & (gaps > 0), entry("cleaned", c, gaps, zero, zero, fill, fill * 0, fill, fill)))
+    stages = F.array(*(F.struct(F.lit(stage).alias("stage"), F.lit(c).alias("column_name"))
+                       for stage in ("loaded", "cleaned") for c in (*PERSON_COLUMNS, "year")))
+    parts = sums.select(F.inline(F.array_compact(F.array(*entries))))
+    keys = ["stage", "column_name"]
+    means = parts.groupBy(*keys).agg((F.sum(F.col("n") * F.col("mean")) / F.nullif(F.sum("n"), F.lit(0))).alias("centre"))
+    merged = parts.join(means, keys).groupBy(*keys).agg(
+        F.sum("missing").alias("missing"), F.sum("total").alias("total"), F.sum("n").alias("n"), F.first("centre").alias("mean"),
+        F.sum(F.col("spread") + F.col("n") * (F.col("mean") - F.col("centre")) ** 2).alias("spread"),
+        F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"))
+    numeric = F.col("column_name") != "socp"
+    every = sums.sparkSession.range(1).select(F.inline(stages))
+    return every.join(merged, keys, "left").select(
+        *keys, *(F.coalesce(c, zero).alias(c) for c in ("missing", "total")), F.when(numeric, F.coalesce("n", zero)).alias("n"),
+        "mean", F.when(F.col("n") >= 2, F.sqrt(F.col("spread") / (F.col("n") - 1))).alias("stddev"), "min_value", "max_value")
+
+
+def stage_profile(persons: DataFrame) -> DataFrame:
+    """``profile_from_sums`` of the loaded table, from one scan."""
+    return profile_from_sums(column_sums(persons))
 
 
 def missing_counts(persons: DataFrame) -> DataFrame:
@@ -267,8 +279,14 @@ PROFILE_COLUMNS = ["year", "state_fips", "acs_population", "acs_mean_age", "acs_
 PROFILE_FEATURES = PROFILE_COLUMNS[2:]
 
 
-def _share(cond: Column) -> Column:
-    return F.avg(cond.cast("double"))
+# Features that are means, with what is averaged, and medians, with their column.
+PROFILE_MEANS = {
+    "acs_mean_age": "agep", "acs_mean_wage": "wagp", "acs_share_bach_plus": "schl >= 21", "acs_share_disabled": "dis = 1",
+    "acs_labor_force_rate": "esr BETWEEN 1 AND 5", "acs_unemp_rate_pums": "esr = 3"}
+PROFILE_MEDIANS = {"acs_median_age": "agep", "acs_median_wage": "wagp"}
+
+#: Size of a median's sketch, whose rank error stays well below one in a thousand.
+SKETCH_SIZE = 8192
 
 
 def state_profile(cleaned: DataFrame, exact: bool = True,
@@ -298,14 +316,8 @@ def state_profile(cleaned: DataFrame, exact: bool = True,
     wage_median = [m.alias("acs_median_wage") for m in median("wagp")]
     profile = cleaned.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("acs_population"),
-        F.avg("agep").alias("acs_mean_age"),
-        *age_median,
-        _share(F.col("schl") >= 21).alias("acs_share_bach_plus"),
-        _share(F.col("dis") == 1).alias("acs_share_disabled"),
-        _share(F.col("esr").between(1, 5)).alias("acs_labor_force_rate"),
-        _share(F.col("esr") == 3).alias("acs_unemp_rate_pums"),
-        F.avg("wagp").alias("acs_mean_wage"),
-        *wage_median,
+        *age_median, *wage_median,
+        *(F.avg(F.expr(value).cast("double")).alias(name) for name, value in PROFILE_MEANS.items()),
     )
     if by_counts:
         for col, name in (("agep", "acs_median_age"), ("wagp", "acs_median_wage")):
@@ -314,6 +326,26 @@ def state_profile(cleaned: DataFrame, exact: bool = True,
     return named.select(*PROFILE_COLUMNS)
 
 
+def profile_sums(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Partial person features per ``by``, year and state; ``profile_from_sketches`` merges them."""
+    means = {name: F.expr(value).cast("double") for name, value in PROFILE_MEANS.items()}
+    return cleaned.groupBy(*by, "year", "st").agg(
+        F.count(F.lit(1)).alias("rows"), *(F.count(x).alias(f"n_{name}") for name, x in means.items()),
+        *(F.sum(x).alias(f"sum_{name}") for name, x in means.items()),
+        *(F.kll_sketch_agg_bigint(F.col(c).cast("bigint"), SKETCH_SIZE).alias(name) for name, c in PROFILE_MEDIANS.items()))
+
+
+def profile_from_sketches(sums: DataFrame) -> DataFrame:
+    """The features of ``state_profile`` with approximate medians, from partial ones."""
+    merged = sums.groupBy("year", "st").agg(
+        F.sum("rows").alias("acs_population"), *(F.sum(f"n_{name}").alias(f"n_{name}") for name in PROFILE_MEANS),
+        *((F.sum(f"sum_{name}") / F.nullif(F.sum(f"n_{name}"), F.lit(0))).alias(name) for name in PROFILE_MEANS),
+        *(F.kll_merge_agg_bigint(name, SKETCH_SIZE).alias(name) for name in PROFILE_MEDIANS))
+    medians = {name: F.when(F.col(f"n_{mean}") > 0, F.kll_sketch_get_quantile_bigint(name, F.lit(0.5).cast("double"))).cast("double")
+               for name, mean in (("acs_median_age", "acs_mean_age"), ("acs_median_wage", "acs_mean_wage"))}
+    return merged.withColumns({"state_fips": pad_code(F.col("st").cast("string"), 2), **medians}).select(*PROFILE_COLUMNS)
+
+
 def quantiles(cleaned: DataFrame, columns: Sequence[str] = ("agep", "wagp", "pincp"),
               probabilities: Sequence[float] = (0.1, 0.25, 0.5, 0.75, 0.9),
               accuracy: int = 10_000) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laborlens.config import file_listing
 from laborlens.plans import persons
 from laborlens.sources.tables import (
     CSV_OPTIONS,
@@ -35,20 +36,17 @@ BYTE_ORDER_MARK = 3  # bytes that Spark leaves out at the beginning of a file
 
 def file_manifest(spark: SparkSession, root: str,
                   pattern: str = PERSON_FILE_PATTERN) -> DataFrame:
-    """Files under ``root`` whose path matches ``pattern``: ``(path, length, year)``.
+    """Files under ``root`` whose path matches ``pattern``: ``(path, file_path, length, year)``.
 
     A missing root gives an empty manifest; one that can't be read is an error.  Spark doesn't list
     empty files; ``folder_coverage`` does.  Only file metadata is read.
     """
-    empty = spark.createDataFrame([], "path string, length long, year int")
     try:
-        files = (spark.read.format("binaryFile")
-                 .option("recursiveFileLookup", "true")
-                 .load(root).select("path", "length"))
+        files = file_listing(spark, [root]).drop("modified")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return empty
+        return spark.createDataFrame([], "path string, file_path string, length long, year int")
     return (files.filter(F.col("path").rlike(pattern))
             .withColumn("year", F.regexp_extract("path", pattern, 1).cast("int")))
 
@@ -104,16 +102,16 @@ def inspect_csvs(spark: SparkSession, manifest: DataFrame) -> DataFrame:
                                F.lit(None).cast("string").alias("problem"))
     # With this separator a line keeps its carriage return, so that lengths add up.
     lines = (spark.read.options(lineSep="\n", ignoreCorruptFiles="true", ignoreMissingFiles="true").text(paths)
-             .select("value", F.col("_metadata.file_path").alias("path"),
+             .select("value", "_metadata.file_path",
                      F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place")))
     open_quote = F.when((F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1, True)
     # collect_set lets Spark aggregate by hash; for min_by alone it would sort all lines.
-    found = lines.groupBy("path").agg(
+    found = lines.groupBy("file_path").agg(
         F.min_by("value", "place").alias("header"), F.collect_set(open_quote).alias("open_quotes"),
         F.sum(F.octet_length("value") + 1).alias("read"))
     whole = F.col("read") + BYTE_ORDER_MARK >= F.col("length")
     names = F.transform(F.split(F.lower("header"), ","), lambda n: F.regexp_replace(n, r'^[\s"\x{FEFF}]+|[\s"]+$', ""))
-    return manifest.join(found, "path", "left").select(
+    return manifest.join(found, "file_path", "left").select(
         *manifest.columns, names.alias("columns"), (F.size("open_quotes") > 0).alias("multi_line"),
         F.when(F.col("read").isNull(), "unreadable")
         .when(~whole, F.format_string("damaged after %d of %d bytes", "read", "length")).alias("problem"))
@@ -158,10 +156,10 @@ def load_csv_folder(spark: SparkSession, root: str, out_dir: str,
     write_by_year(parse_csvs(spark, files), f"{out_dir}/table", mode)
     stored = spark.read.schema(f"source_file string, {PERSON_DDL}").parquet(f"{out_dir}/table")
 
-    counts = stored.groupBy(F.col("source_file").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = stored.groupBy(F.col("source_file").alias("file_path")).agg(F.count(F.lit(1)).alias("rows"))
     wanted = F.array(*map(F.lit, persons.PERSON_COLUMNS))
-    report = files.join(counts, "path", "left").select(
-        F.col("path").alias("source_file"), "year", F.coalesce("rows", F.lit(0)).alias("rows"),
+    report = files.join(counts, "file_path", "left").select(
+        F.col("file_path").alias("source_file"), "year", F.coalesce("rows", F.lit(0)).alias("rows"),
         F.when(F.col("problem").isNull(), F.array_except(wanted, "columns")).alias("missing_columns"), "problem")
     write_parquet(report, f"{out_dir}/files", mode)
     report = spark.read.parquet(f"{out_dir}/files")

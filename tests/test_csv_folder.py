@@ -27,7 +27,7 @@ def damage(path, at):
 
 @pytest.fixture
 def root(tmp_path):
-    root = f"{tmp_path}/pums"
+    root = f"{tmp_path}/pums +1%"
     write(f"{root}/2018/ss18pusa.csv", 'ST,AGEP,SOCP\n1,30," 15\n1,2""x """\n1,030,\n2,x,""\n')
     write(f"{root}/2019/psam_pusa.csv", "﻿AGEP,ST,WKW,ST\r\n40,2,1,9\r\n41,3,,9\r\n")
     write(f"{root}/2019/psam_pusb.csv", "AGEP,ST,WKW,ST\n50,4,1.5,9")
