@@ -13,7 +13,9 @@ several statements the strictest counts; inside an expression OR takes the freer
 side, AND the stricter one, and an exception after WITH frees half of what its
 licence holds back.
 
-Null text counts as empty.  Malformed expressions count up to the first error.
+Null text counts as empty.  Malformed expressions count up to the first error, without an
+operator that has nothing to join there.  Prose may follow an expression, so a lower-case
+operator counts only if a known licence, or an exception for ``with``, comes after it.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TAG = re.compile(r"(?i)spdx[\W_]*license[\W_]*identifier\s*:?[ \t]*")
 LINE = re.compile(r"[^\r\n]*")
 TOKEN = re.compile(r"\s*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
+LOWER_CASE_OPERATOR = re.compile(r"\s(and|or|with)\s[\s(]*([A-Za-z0-9.+:-]*)")
 
 #: Phrases whose places are counted, with their labels.
 BASE_PHRASES = {
@@ -101,11 +104,21 @@ def to_postfix(expression: str) -> list[str]:
                 out.append(top)
         else:
             break
-    if operand_next and held and held[-1] != "(":
-        held.pop()
+    # The last operator has no right side, even if brackets were opened for it.
+    while operand_next and held and held.pop() == "(":
+        pass
     return out + [x for x in reversed(held) if x != "("]
 
 
+def before_prose(line: str) -> str:
+    """The line up to a lower-case operator that belongs to a sentence."""
+    for found in LOWER_CASE_OPERATOR.finditer(line):
+        operator, name = found.groups()
+        if "exception" not in name.lower() if operator == "with" else family(name) not in FREEDOM:
+            return line[:found.start()]
+    return line
+
+
 def evaluate(expression: str) -> tuple[set[str], float | None]:
     """The licence families an expression names, and how free the whole is."""
     stack = []
@@ -151,7 +164,7 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
     tags = list(TAG.finditer(text)) if tagged else []
     ends = [*(t.start() for t in tags[1:]), len(text)]
     for tag, end in zip(tags, ends, strict=False):
-        families, free = evaluate(LINE.match(text, tag.end(), end)[0])
+        families, free = evaluate(before_prose(LINE.match(text, tag.end(), end)[0]))
         named |= families
         scores += [] if free is None else [free]
     scores += [FREEDOM[x] for x in base | noted]
