@@ -30,7 +30,7 @@ from laborlens.llm.decontamination import expand
 
 WORD_END = "</w>"
 WORDS_AT_ONCE = 64
-TEXTS_AT_ONCE = 2000
+TEXTS_AT_ONCE = 1000
 
 
 def as_encoded(word: str) -> str:
@@ -49,7 +49,7 @@ class WordEncoder:
     words out of use are forgotten.
     """
 
-    def __init__(self, path: str, keep: int = 400_000):
+    def __init__(self, path: str, keep: int = 160_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
