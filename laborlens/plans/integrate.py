@@ -1,9 +1,7 @@
 """State labor totals joined to occupational wages.
 
-The labor side has one row per state and year, a table whose size is bounded
-by states times years, so it is broadcast (behind a row-count check, with a
-salted shuffle join beyond it) and the large wage side is never shuffled
-for the join.
+The labor side has one row per state and year.  The join is a plain one: Spark
+broadcasts that side by its size in bytes.
 """
 
 from __future__ import annotations
