@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from laborlens.llm.arrow import id_texts, to_batch
-from laborlens.llm.tokens import TEXTS_AT_ONCE, word_encoder
+from laborlens.llm.tokens import TEXTS_AT_ONCE, WordEncoder
 
 TIERS = (512, 1024, 2048, 4096)
 END_ID = 2
@@ -131,7 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     end = END_ID.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = word_encoder(tokenizer), Packer(TaskContext.get().partitionId())
+        encoder, packer = WordEncoder(tokenizer), Packer(TaskContext.get().partitionId())
         for doc_ids, texts in id_texts(batches, TEXTS_AT_ONCE):
             for doc_id, ids in zip(doc_ids, encoder.encode(texts), strict=True):
                 packer.add(doc_id, ids + end)

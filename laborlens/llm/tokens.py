@@ -15,7 +15,6 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -73,7 +72,11 @@ class WordEncoder:
         ids, places = np.frombuffer(b"".join(found), "<u4"), words.indices.to_numpy()
         ids = ids[expand((np.cumsum(sizes) - sizes)[places], sizes[places])[0]]
         ends = np.concatenate([[0], np.cumsum(sizes[places])])[split.offsets.to_numpy()]
-        return [ids[start:end].tobytes() for start, end in pairwise(ends.tolist())]
+        encoded = [ids[start:end].tobytes() for start, end in pairwise(ends.tolist())]
+        # Arrow would keep the memory of the largest batch for as long as the Python worker lives.
+        del texts, split, words
+        pa.default_memory_pool().release_unused()
+        return encoded
 
     def _forgotten(self, words: Iterable[str]) -> list[str]:
         """The words that neither generation knows; those of the old one become young again."""
@@ -121,18 +124,12 @@ class WordEncoder:
             yield np.array(found.ids, "<u4")
 
 
-@lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder per file and Python worker, so tasks share its words."""
-    return WordEncoder(path)
-
-
 def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``n_tokens`` and ``documents``; ``tokenizer`` is a tokenizers file that every
     executor can read."""
 
     def lengths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(tokenizer)
+        encoder = WordEncoder(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 found = encoder.encode(batch["text"].iloc[at:at + TEXTS_AT_ONCE])
