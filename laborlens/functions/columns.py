@@ -92,6 +92,11 @@ def major_group(occ_code) -> Column:
     return F.substring(_col(occ_code), 1, 2)
 
 
+def survey_group(socp) -> Column:
+    """Major occupation group of a survey occupation code: its two leading digits, else an empty text."""
+    return F.regexp_extract(_col(socp), r"(?U)^\s*([0-9]{2})", 1)
+
+
 def rate(numerator, denominator) -> Column:
     """``100 * numerator / denominator``; NULL when the denominator is 0."""
     return F.try_divide(F.lit(100.0) * _col(numerator).cast("double"),

@@ -21,7 +21,7 @@ from laborlens.config import (
 from laborlens.operators import model as ml
 from laborlens.operators.sampling import sample_fraction, sample_rows
 from laborlens.plans import (
-    analysis, forecast, indices, labor, modeling, persons, refresh, rejects, selection, trends, wages,
+    analysis, forecast, gaps, indices, labor, modeling, persons, refresh, rejects, residents, risk, selection, trends, wages,
 )
 from laborlens.plans.integrate import INTEGRATED_COLUMNS, integrate
 from laborlens.sources import person_files as person_ingest
@@ -384,6 +384,44 @@ def education_gap_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.education_gap(_cleaned(spark, data_dir))
 
 
+def income_inequality_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unequally income is spread in each state, beside its unemployment rate."""
+    return gaps.income_inequality(_cleaned(spark, data_dir), _state_rows(spark, data_dir))
+
+
+def unemployment_gap_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who lives in a state, or worse odds: what explains its unemployment gap."""
+    return gaps.unemployment_gap(_cleaned(spark, data_dir))
+
+
+def weighted_state_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State figures for all residents, with the survey's standard errors."""
+    return residents.weighted_estimates(read_table(spark, data_dir, "weighted_persons"))
+
+
+def person_occupation_wages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employed respondent beside the official wage of their occupation."""
+    return residents.occupation_wages_of_people(
+        read_table(spark, data_dir, "weighted_persons"), _wage_rows(spark, data_dir, all_states=True))
+
+
+def person_unemployment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest year's labor force with each person's risk of unemployment, learned
+    from earlier years.  The model, the risks and a report are stored as one version."""
+    rows = risk.risk_rows(_cleaned(spark, data_dir))
+    newest, people, share = risk.newest_and_share(rows)
+    version = new_version_dir(model_dir(spark, data_dir, "unemployment_risk", ("person_records",)))
+    risk.fit_risk(rows.filter(F.col("year") < newest), people).write().save(f"{version}/model")
+    scored = risk.score_risk(PipelineModel.load(f"{version}/model"), rows.filter(F.col("year") == newest))
+    write_parquet(scored, f"{version}/predictions")
+    found = spark.read.parquet(f"{version}/predictions")
+    write_parquet(risk.log_losses(found, share), f"{version}/report")
+    r = spark.read.parquet(f"{version}/report").first()
+    log.info("risk of unemployment in %s: log loss %s, always giving the earlier share %s; saved at %s",
+             newest, r["log_loss"], r["log_loss_of_share"], version)
+    return found
+
+
 # ---------------------------------------------------------------- model
 
 def _joined_features(spark: SparkSession, data_dir: str,

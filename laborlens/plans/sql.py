@@ -376,3 +376,63 @@ STATEMENTS["education_gap_by_state"] = _with(PERSONS_CTE) + f""",
         d.rate AS rate_degree, o.rate AS rate_other, o.rate - d.rate AS rate_gap,
         d.wage AS wage_degree, o.wage AS wage_other, d.wage - o.wage AS wage_gap
  FROM (SELECT * FROM parts WHERE degree) d FULL JOIN (SELECT * FROM parts WHERE NOT degree) o USING (year, state_fips)"""
+STATEMENTS["income_inequality_by_state"] = _with(COUNTY_CTE, PERSONS_CTE) + f""",
+ ordered AS (SELECT year, {_ST} AS state_fips, pincp, count(*) OVER (PARTITION BY year, st) AS n,
+                    row_number() OVER (PARTITION BY year, st ORDER BY pincp) AS place FROM cleaned),
+ summed AS (SELECT year, state_fips, count(*) AS persons, CAST(sum(pincp) AS BIGINT) AS total_income,
+                   sum(CAST(pincp AS DOUBLE) * (2 * place - n - 1)) AS differences,
+                   sum(CASE WHEN place > n - ceil(n / 10.0) THEN pincp ELSE 0 END) AS top FROM ordered GROUP BY ALL)
+ SELECT year, state_fips, persons, total_income,
+        CASE WHEN total_income > 0 THEN differences / (CAST(persons AS DOUBLE) * total_income) END AS gini,
+        CASE WHEN total_income > 0 THEN 100.0 * top / total_income END AS top_tenth_share, state_unemployment_rate
+ FROM summed LEFT JOIN state USING (year, state_fips)"""
+STATEMENTS["unemployment_gap_decomposition"] = _with(PERSONS_CTE) + f""",
+ people AS (SELECT year, {_ST} AS state_fips, CAST(esr = 3 AS INTEGER) * 100.0 AS jobless, unnest([
+              {{'factor': 'education', 'value': CAST(schl AS VARCHAR)}}, {{'factor': 'age', 'value': coalesce(CAST(agep AS VARCHAR), '')}},
+              {{'factor': 'occupation', 'value': regexp_extract({_strip('socp')}, '^[0-9][0-9]')}}], recursive := true)
+            FROM cleaned WHERE esr BETWEEN 1 AND 5),
+ states AS (SELECT year, state_fips, factor, count(*) AS total, avg(jobless) AS rate FROM people GROUP BY ALL),
+ nation AS (SELECT year, factor, count(*) AS total, avg(jobless) AS rate FROM people GROUP BY ALL),
+ within_nation AS (SELECT year, factor, value, count(*) / any_value(t.total) AS n, avg(jobless) AS big_n
+                   FROM people JOIN nation t USING (year, factor) GROUP BY ALL),
+ within_state AS (SELECT year, state_fips, factor, value, count(*) AS persons, avg(jobless) AS rate FROM people GROUP BY ALL),
+ pairs AS (SELECT s.year, s.state_fips, s.factor, s.rate - t.rate AS gap, coalesce(w.persons, 0) / s.total AS s, g.n,
+                  coalesce(w.rate, g.big_n) AS big_s, g.big_n
+           FROM states s JOIN nation t USING (year, factor) JOIN within_nation g USING (year, factor)
+           LEFT JOIN within_state w ON w.year = s.year AND w.state_fips = s.state_fips AND w.factor = s.factor AND w.value = g.value)
+ SELECT year, state_fips, factor, any_value(gap) AS gap, sum((s - n) * (big_s + big_n) / 2) AS mix_effect,
+        sum((big_s - big_n) * (s + n) / 2) AS rate_effect FROM pairs GROUP BY year, state_fips, factor"""
+_MEASURES = {
+    "population": "sum(w)", "mean_wage": "sum(w * wage) / nullif(sum(w), 0)",
+    "unemployment_rate": "100.0 * sum(w * jobless) / nullif(sum(w * force), 0)",
+    "rate_degree": "100.0 * sum(w * jobless * degree) / nullif(sum(w * force * degree), 0)",
+    "rate_other": "100.0 * sum(w * jobless * (1 - degree)) / nullif(sum(w * force * (1 - degree)), 0)"}
+_MEASURES["rate_gap"] = f"{_MEASURES['rate_other']} - {_MEASURES['rate_degree']}"
+STATEMENTS["weighted_state_estimates"] = f"""
+ WITH people AS (SELECT DISTINCT * FROM weighted_persons
+                 WHERE year <> 2020 AND st IS NOT NULL AND schl IS NOT NULL AND esr IS NOT NULL),
+ weights AS (SELECT year, {_ST} AS state_fips, CAST(coalesce(wagp, 0) AS DOUBLE) AS wage, CAST(esr BETWEEN 1 AND 5 AS INTEGER) AS force,
+                    CAST(esr = 3 AS INTEGER) AS jobless, CAST(schl >= 21 AS INTEGER) AS degree,
+                    unnest(list_prepend(pwgtp, repwgts)) AS w, unnest(range(81)) AS i FROM people),
+ figures AS ({" UNION ALL ".join(f"SELECT year, state_fips, i, '{m}' AS measure, CAST({e} AS DOUBLE) AS value FROM weights GROUP BY year, state_fips, i"
+                                 for m, e in _MEASURES.items())})
+ SELECT e.year, e.state_fips, e.measure, any_value(e.value) AS estimate,
+        CASE WHEN count(r.value - e.value) = 80 THEN sqrt(4 / 80.0 * sum(pow(r.value - e.value, 2))) END AS standard_error
+ FROM figures e JOIN figures r ON r.year = e.year AND r.state_fips = e.state_fips AND r.measure = e.measure AND r.i > 0
+ WHERE e.i = 0 GROUP BY e.year, e.state_fips, e.measure"""
+STATEMENTS["person_occupation_wages"] = _with(WAGES_CTE) + f""",
+ people AS (SELECT DISTINCT serialno, sporder, year, st, schl, socp, wagp, {_ST} AS state_fips, upper({_strip('socp')}) AS code
+            FROM weighted_persons WHERE year <> 2020 AND esr IN (1, 2)),
+ paid AS (SELECT year, state_fips, occ_code, replace(occ_code, '-', '') AS digits, a_median FROM wages52
+          WHERE occ_code IS NOT NULL AND a_median IS NOT NULL),
+ codes AS (SELECT DISTINCT year, state_fips, code FROM people),
+ exact AS (SELECT c.year, c.state_fips, c.code, avg(a_median) AS wage FROM codes c JOIN paid p
+           ON p.year = c.year AND p.state_fips = c.state_fips AND (p.digits = c.code OR regexp_matches(c.code, '^[0-9X]+$')
+           AND regexp_full_match(p.digits, replace(regexp_replace(c.code, 'X$', '[1-9]'), 'X', '[0-9]'))) GROUP BY ALL),
+ grouped AS (SELECT year, state_fips, left(occ_code, 2) AS major, avg(a_median) AS wage FROM paid
+             WHERE regexp_full_match(occ_code, '[0-9][0-9]-0000') GROUP BY ALL)
+ SELECT serialno, sporder, p.year, st, schl, socp, wagp,
+        CASE WHEN e.wage IS NOT NULL THEN 'occupation' WHEN g.wage IS NOT NULL THEN 'group' END AS match,
+        coalesce(e.wage, g.wage) AS occupation_wage
+ FROM people p LEFT JOIN exact e ON e.year = p.year AND e.state_fips = p.state_fips AND e.code = p.code
+ LEFT JOIN grouped g ON g.year = p.year AND g.state_fips = p.state_fips AND g.major = left(p.code, 2)"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laborlens.functions.columns import pad_code, rate, real_growth
+from laborlens.functions.columns import pad_code, rate, real_growth, survey_group
 
 SUMMARY_CODE = r"^[0-9]{2}-0000$"
 
@@ -72,8 +72,7 @@ def real_wage_growth(wages: DataFrame, inflation: DataFrame) -> DataFrame:
 def occupation_group_outcomes(cleaned: DataFrame, wages: DataFrame) -> DataFrame:
     """Unemployment of each major occupation group's people beside the group's wage,
     which comes from its summary row in the wage table."""
-    group = F.regexp_extract("socp", r"(?U)^\s*([0-9]{2})", 1)
-    people = (_in_labor_force(cleaned).withColumn("major_group", group).filter("major_group != ''")
+    people = (_in_labor_force(cleaned).withColumn("major_group", survey_group("socp")).filter("major_group != ''")
               .groupBy("year", "st", "major_group")
               .agg(F.count(F.lit(1)).alias("labor_force"), F.count_if(F.col("esr") == 3).alias("unemployed"))
               .withColumn("state_fips", pad_code(F.col("st").cast("string"), 2)))

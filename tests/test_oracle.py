@@ -13,7 +13,7 @@ from laborlens.oracle import oracle_queries
 from tests.compare import assert_same_rows
 
 TABLES = ("person_records", "county_sheet_rows", "wage_sheet_rows", "cost_index_rows",
-          "price_index_rows", "state_codes")
+          "price_index_rows", "state_codes", "weighted_persons")
 
 # Jobs whose statement is checked here; the streaming ones are checked with
 # their landing step elsewhere.
