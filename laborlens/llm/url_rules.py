@@ -24,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laborlens.llm.storage import saved
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -53,9 +55,9 @@ class Rule:
 #: Spam and adult sites, and pages without prose.
 DEFAULT_PATTERNS = (
     Rule.blocking(r"(?i)^[^/]*\b(cheap|buy|discount)-pills\b", "pills"),
-    *(Rule.blocking(rf"(?i)^[^/]*\b{word}\b", word) for word in ("cheappills", "buypills", "discountpills", "casino")),
-    Rule.blocking(r"(?i)^[^/]*\b(porn|xxx)\b"),
-    Rule.blocking(r"(?i)/(login|signin|cart|checkout)(/|$|\.)"),
+    *(Rule.blocking(rf"(?i)^[^/]*\b{word}\b", word) for word in
+      ("cheappills", "buypills", "discountpills", "casino", "porn", "xxx")),
+    *(Rule.blocking(rf"(?i)/{word}(/|$|\.)", word) for word in ("login", "signin", "cart", "checkout")),
 )
 
 
@@ -72,7 +74,7 @@ def url_path(url: Column) -> Column:
 
 def _words(address: Column) -> Column:
     """Distinct words of an address, and the empty word that every url has."""
-    return F.array_distinct(F.concat(F.split(F.lower(address), "[^a-z0-9]+"), F.array(F.lit(""))))
+    return F.array_distinct(F.concat(F.split(F.translate(address, UPPER, LOWER), "[^a-z0-9]+"), F.array(F.lit(""))))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
@@ -98,8 +100,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
 
     fits = words.join(index, "_word").filter(F.regexp_like("_address", F.col("regex")))
     order = F.struct("is_site", F.length("name"), -F.col("id"))
-    best = (fits.groupBy("_address")
-            .agg(F.max_by(F.struct("name", "verdict", "is_site"), order).alias("_best")))
+    # From a written table, Spark can split the join where many pages share an address.
+    best = saved(fits.groupBy("_address")
+                 .agg(F.max_by(F.struct("name", "verdict", "is_site"), order).alias("_best")), "judged_addresses")
     return (pages.withColumn("_address", F.concat("host", "path")).join(best, "_address", "left")
             .withColumns({
                 "rule": F.when(F.col("_best.is_site"), F.col("_best.name")),
