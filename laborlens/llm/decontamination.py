@@ -20,8 +20,9 @@ are reported one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from laborlens.llm.storage import saved
 from laborlens.llm.words import NON_ALNUM, Words, find_words, text_bytes
 
 ENTRY_WORDS = 64
@@ -37,7 +39,7 @@ THRESHOLD = 0.6
 MIN_OVERLAP = 0.5
 RUN_WORDS = 5
 K1, B = 1.2, 0.75
-#: Text of the test items that is sent to every task at once; more goes in turns.
+#: Text of the test items that is sent to every task at once; more goes in turns, each over all documents.
 INDEX_BYTES = 16 << 20
 
 MATCHES = ArrayType(StructType([
@@ -168,14 +170,15 @@ class ItemIndex:
         return out
 
 
-def item_indexes(items: DataFrame) -> list[ItemIndex]:
+def item_indexes(items: DataFrame) -> Iterator[tuple[ItemIndex, bool]]:
     """Indexes over ``item_id``, ``question`` and ``answer``, one for each INDEX_BYTES of
-    text, so that what a task gets stays bounded."""
+    text, and whether it is the last.  Callers write what one index finds before they take
+    the next, so only one is held at a time."""
     size = F.octet_length(F.coalesce("question", F.lit(""))) + F.octet_length(F.coalesce("answer", F.lit("")))
     turns = (items.agg(F.sum(size)).first()[0] or 0) // INDEX_BYTES + 1
     turn = F.pmod(F.xxhash64("item_id", "question"), F.lit(turns))
-    return [ItemIndex(items.filter(turn == t).select("item_id", "question", "answer").collect())
-            for t in range(turns)]
+    for t in range(turns):
+        yield ItemIndex(items.filter(turn == t).select("item_id", "question", "answer").collect()), t == turns - 1
 
 
 def find_leaks(text: Column, index: ItemIndex) -> Column:
@@ -198,12 +201,16 @@ def without_answers(items: DataFrame) -> DataFrame:
 def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document and item found in it: ``doc_id``, ``item_id``, ``score``,
     ``question_overlap`` and ``answer_overlap``."""
-    found = F.concat(*(find_leaks(F.col("text"), index) for index in item_indexes(items)))
-    return docs.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
+    parts = []
+    for index, is_last in item_indexes(items):
+        found = docs.select("doc_id", F.explode(find_leaks(F.col("text"), index)).alias("leak")).select("doc_id", "leak.*")
+        parts.append(found if is_last else saved(found, "leaks"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no item, with all their columns."""
-    for index in item_indexes(items):
-        docs = docs.filter(F.size(find_leaks(F.col("text"), index)) == 0)
+    for index, is_last in item_indexes(items):
+        clean = docs.filter(F.size(find_leaks(F.col("text"), index)) == 0)
+        docs = clean if is_last else saved(clean, "documents_without_leaks")
     return docs
