@@ -101,7 +101,8 @@ def find_exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha2
     schema = StructType([*prints.schema, StructField("arrival", LongType())])
     arrived = spark.read.schema(schema).parquet(f"{work_dir}/arrivals")
     update_state(spark, f"{work_dir}/arrivals", f"{work_dir}/state", f"{work_dir}/entries", schema)
-    groups = read_state(spark, f"{work_dir}/entries")
+    # From a written table, Spark can split the join where many documents have one text.
+    groups = saved(read_state(spark, f"{work_dir}/entries"), "text_groups")
 
     rows = arrived.filter(F.col("arrival") == arrival)
     if state_dir:

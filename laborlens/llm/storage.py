@@ -33,7 +33,8 @@ def row_hash() -> Column:
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ``row_hash`` is in ``kept``; of rows that repeat an id and a text, one."""
+    """The documents whose ``doc_id`` and ``row_hash`` are in ``kept``; of rows that repeat an id and a text, one."""
     key = "_row_hash"
-    return (docs.withColumn(key, row_hash()).join(kept.select(F.col("row_hash").alias(key)).hint("merge"), key, "left_semi")
-            .dropDuplicates([key]).drop(key))
+    docs, kept = docs.withColumn(key, row_hash()), kept.select(F.col("doc_id").alias("_id"), "row_hash").hint("merge")
+    found = docs.join(kept, (docs[key] == kept["row_hash"]) & docs["doc_id"].eqNullSafe(kept["_id"]), "left_semi")
+    return found.dropDuplicates([key, "doc_id"]).drop(key)
