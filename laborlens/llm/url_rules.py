@@ -103,7 +103,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     # From a written table, Spark can split the join where many pages share an address.
     best = saved(fits.groupBy("_address")
                  .agg(F.max_by(F.struct("name", "verdict", "is_site"), order).alias("_best")), "judged_addresses")
-    return (pages.withColumn("_address", F.concat("host", "path")).join(best, "_address", "left")
+    return (pages.withColumn("_address", F.concat("host", "path")).join(best.hint("merge"), "_address", "left")
             .withColumns({
                 "rule": F.when(F.col("_best.is_site"), F.col("_best.name")),
                 "pattern": F.when(~F.col("_best.is_site"), F.col("_best.name")),
