@@ -41,6 +41,13 @@ def hash_split(df: DataFrame, keys: Sequence[str], weights: Sequence[float] = (0
     return df.withColumn(out, expr)
 
 
+def spread_rows(df: DataFrame, rows_per_task: int = 20_000, count: int | None = None) -> DataFrame:
+    """The rows dealt evenly to so many tasks that each gets about ``rows_per_task``, whatever the size of
+    their files.  Pass ``count`` where the number of rows is known.  For models, which read wide rows again and again."""
+    count = df.count() if count is None else count
+    return df.repartition(max(1, -(-count // rows_per_task)))
+
+
 def sample_fraction(df: DataFrame, keys: Sequence[str | Column], fraction: float = 0.1,
                     seed: int = 42) -> DataFrame:
     """Bernoulli sample without replacement: each row is kept with ``fraction``, by a hash of the

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlens.operators import model as ml
-from laborlens.operators.sampling import hash_split
+from laborlens.operators.sampling import hash_split, spread_rows
 from laborlens.plans.persons import PROFILE_FEATURES
 
 log = logging.getLogger("laborlens.modeling")
@@ -102,7 +102,7 @@ def train_and_score(features: DataFrame, numeric: list[str], by_group: bool = Fa
 
     Returns ``(model, test_predictions, split_table)``.
     """
-    table = split(features, by_group).cache()
+    table = split(spread_rows(features), by_group).cache()
     train = table.filter(F.col("split") == "train")
     test = table.filter(F.col("split") == "test")
     model = ml.fit_gbt(train, numeric)
