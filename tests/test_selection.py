@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from laborlens.config import materialize
 from laborlens.operators import model as ml
-from laborlens.operators.sampling import shuffled_places
+from laborlens.operators.sampling import shuffled_places, spread_rows
 from laborlens.plans import forecast, selection
 from laborlens.plans.modeling import MACRO_FEATURES
 from laborlens.plans.persons import PROFILE_FEATURES
@@ -101,3 +101,9 @@ def test_forecast_without_earlier_pairs_or_rows(spark):
     found = forecast.forecast_states(first).collect()
     assert {r.year for r in found} == {2016} and all(math.isfinite(r.forecast_rate) for r in found)
     assert forecast.forecast_states(first.limit(0)).count() == 0
+
+
+def test_training_rows_are_dealt_by_number_not_by_file_size(rows):
+    for table in (rows, rows.coalesce(1)):
+        sizes = spread_rows(table, 50).groupBy(F.spark_partition_id()).count().collect()
+        assert len(sizes) == 9 and max(r["count"] for r in sizes) <= 60
