@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from laborlens.config import materialize
 from laborlens.operators import model as ml
+from laborlens.operators import sampling
 from laborlens.operators.sampling import shuffled_places, spread_rows
 from laborlens.plans import forecast, selection
 from laborlens.plans.modeling import MACRO_FEATURES
@@ -107,3 +108,10 @@ def test_training_rows_are_dealt_by_number_not_by_file_size(rows):
     for table in (rows, rows.coalesce(1)):
         sizes = spread_rows(table, 50).groupBy(F.spark_partition_id()).count().collect()
         assert len(sizes) == 9 and max(r["count"] for r in sizes) <= 60
+
+
+def test_tasks_get_fewer_rows_the_more_categories_there_are(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "TASK_NUMBERS", 100_000)
+    rows = spark.range(1000).selectExpr("id", "cast(id AS string) AS many", "cast(id % 3 AS string) AS few")
+    many, few = (spread_rows(rows, categories=[c]).groupBy(F.spark_partition_id()).count().collect() for c in ("many", "few"))
+    assert len(few) == 1 and len(many) >= 9 and max(r["count"] for r in many) <= 120
