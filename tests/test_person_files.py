@@ -5,10 +5,13 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from laborlens import jobs
 from laborlens.sources import person_files
+from laborlens.sources.tables import in_one_task, pack, unpack
 
 
 def _write(path, text):
@@ -94,3 +97,31 @@ def test_a_rerun_replaces_the_current_table(spark, tmp_dir):
     current = jobs.current_version(spark, tmp_dir, "persons")
     assert current != before
     assert spark.read.parquet(f"{current}/table").count() == first.count() == 3
+
+
+def test_the_exported_year_is_split_among_tasks(spark, tmp_dir):
+    # Made-up rows: empty and missing text, quotes, and in the second year a line break.
+    rows = spark.range(20_000).selectExpr(
+        "'pums/x.csv' AS source_file", "cast(2018 + id % 2 AS int) AS year", "cast(id AS int) AS agep",
+        "CASE id % 5 WHEN 0 THEN '' WHEN 1 THEN ' 1\"5, ' WHEN 2 THEN NULL WHEN 3 THEN if(id % 2 = 1, 'a\\nb\\r', '#') ELSE '\"' END AS socp")
+    wanted = {y: sorted((str(r.agep), r.socp or "", r.socp is None) for r in rows.filter(f"year = {y}").collect()) for y in (2018, 2019)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for year, shared in ((2018, True), (2019, False)):
+            table = person_files.subset_to_csv(spark, rows, year, f"{tmp_dir}/{year}")["table"]
+            assert sorted((r.agep, r.socp or "", r.socp is None) for r in table.collect()) == wanted[year]
+            assert (table.select(F.spark_partition_id()).distinct().count() > 1) == shared
+            assert len([f for f in os.listdir(f"{tmp_dir}/{year}/csv") if f.endswith(".csv")]) == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_rows_of_a_single_file_travel_packed(spark):
+    rows = spark.range(0, 100_000, 1, 4).selectExpr("cast(id % 90 AS string) AS age", "cast(id % 7 AS string) AS kind", "nullif(id % 3, 0) AS n")
+    packed = in_one_task(rows)
+    assert packed.schema == rows.schema and packed.select(F.spark_partition_id()).distinct().count() == 1
+    assert packed.exceptAll(rows).count() == 0 and packed.count() == 100_000
+    assert in_one_task(rows.limit(0)).count() == 0
+    table = pa.table({"age": [str(k % 90) for k in range(10_000)]})
+    assert unpack(pack(table)).equals(table) and len(pack(table)) < table.nbytes / 4
