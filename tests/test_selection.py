@@ -13,7 +13,7 @@ from laborlens.config import materialize
 from laborlens.operators import model as ml
 from laborlens.operators import sampling
 from laborlens.operators.sampling import shuffled_places, spread_rows
-from laborlens.plans import forecast, selection
+from laborlens.plans import forecast, modeling, selection
 from laborlens.plans.modeling import MACRO_FEATURES
 from laborlens.plans.persons import PROFILE_FEATURES
 
@@ -115,3 +115,14 @@ def test_tasks_get_fewer_rows_the_more_categories_there_are(spark, monkeypatch):
     rows = spark.range(1000).selectExpr("id", "cast(id AS string) AS many", "cast(id % 3 AS string) AS few")
     many, few = (spread_rows(rows, categories=[c]).groupBy(F.spark_partition_id()).count().collect() for c in ("many", "few"))
     assert len(few) == 1 and len(many) >= 9 and max(r["count"] for r in many) <= 120
+
+
+def test_training_deals_rows_by_their_categories(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "TASK_NUMBERS", 100_000)
+    monkeypatch.setattr(ml, "fit_gbt", lambda train, numeric: None)
+    monkeypatch.setattr(ml, "score", lambda model, test: test)
+    rows = spark.range(1000).selectExpr("id AS row_id", "cast(id AS string) AS occ_code", "'01' AS state_fips", "2019 AS year")
+    _, _, table = modeling.train_and_score(rows, [])
+    sizes = table.groupBy(F.spark_partition_id()).count().collect()
+    table.unpersist()
+    assert len(sizes) >= 9 and max(r["count"] for r in sizes) <= 120
