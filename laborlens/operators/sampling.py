@@ -7,6 +7,7 @@ happens to be partitioned, so reruns on a resized cluster pick the same rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,17 +45,23 @@ def hash_split(df: DataFrame, keys: Sequence[str], weights: Sequence[float] = (0
 #: Numbers in the feature vectors of one task's rows.  Boosted trees keep every one of them, zeros too.
 TASK_NUMBERS = 10_000_000
 
+#: Of ``n`` rows, a task gets at least this many times the square root of ``n``.  For every split of a tree, one task
+#: gathers figures of all features from each task, so with ever more tasks it would read ever more.
+LEAST_ROWS = 1.5
+
 
 def spread_rows(df: DataFrame, rows_per_task: int = 20_000, count: int | None = None,
                 categories: Sequence[str] = ()) -> DataFrame:
     """The rows dealt evenly to so many tasks that each gets about ``rows_per_task``, whatever the size of
     their files.  Pass ``count`` where the number of rows is known.  For models, which read wide rows again and again.
 
-    Each value of ``categories`` will be a feature of its own, so the more there are, the fewer rows a task gets.
+    Each value of ``categories`` will be a feature of its own, so the more there are, the fewer rows a task gets,
+    down to ``LEAST_ROWS``.
     """
     if categories:
         count, *values = df.agg(F.count(F.lit(1)), *(F.approx_count_distinct(c) for c in categories)).first()
-        rows_per_task = max(1, min(rows_per_task, TASK_NUMBERS // (len(df.columns) + sum(values))))
+        fewest = math.ceil(LEAST_ROWS * math.sqrt(count))
+        rows_per_task = max(1, fewest, min(rows_per_task, TASK_NUMBERS // (len(df.columns) + sum(values))))
     count = df.count() if count is None else count
     return df.repartition(max(1, -(-count // rows_per_task)))
 

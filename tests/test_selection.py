@@ -117,6 +117,12 @@ def test_tasks_get_fewer_rows_the_more_categories_there_are(spark, monkeypatch):
     assert len(few) == 1 and len(many) >= 9 and max(r["count"] for r in many) <= 120
 
 
+def test_very_many_categories_do_not_give_a_task_for_every_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "TASK_NUMBERS", 10_000)
+    rows = spark.range(10_000).selectExpr("cast(id AS string) AS many")
+    assert 60 <= spread_rows(rows, categories=["many"]).rdd.getNumPartitions() <= 70
+
+
 def test_training_deals_rows_by_their_categories(spark, monkeypatch):
     monkeypatch.setattr(sampling, "TASK_NUMBERS", 100_000)
     monkeypatch.setattr(ml, "fit_gbt", lambda train, numeric: None)
