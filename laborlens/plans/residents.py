person_occupation_wages: spell out wage codes only as the survey masks them

Symptom: person_occupation_wages shuffled about as many bytes as its input has, most of it wage codes that nobody asked for.
Evidence: Each official code was spelled out with its digits masked in all 64 ways: 1,023,456 rows and 14 of 37 MB written to shuffles, with 155 MB of memory in one task, although the survey masks only one or two last digits.
Fix: The occupations that occur are stored once, and wages are spelled out only for the masks found in them. Occupations and major groups are looked up in one join, and people join by their own columns instead of added ones.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 323 -> 293 s, shuffle 0.52 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 326 -> 171 MB; at 6 GB of input CPU 1120 -> 638 s, shuffle 2.49 -> 1.26 GB, spill 0.87 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 893 -> 302 MB; with hot keys, at 1 GB of input CPU 325 -> 270 s, shuffle 0.52 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 326 -> 171 MB.

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laborlens.config import materialize
 from laborlens.functions.columns import pad_code, rate, strip
 from laborlens.plans.persons import DEFAULT_SKIP_YEARS
 
@@ -21,7 +22,9 @@ REPLICATES = 80
 #: The survey's factor for the squared differences of its replicates.
 REPLICATE_FACTOR = 4 / REPLICATES
 
-WAGE_KEY = ["year", "state_fips", "code"]
+#: What the survey says of a person's occupation, and what a wage is looked up by.
+JOB_KEY = ["year", "st", "socp"]
+WAGE_KEY = ["year", "state_fips", "is_group", "code"]
 
 
 def _kept_years(rows: DataFrame, skip_years: Iterable[int]) -> DataFrame:
@@ -73,23 +76,33 @@ def weighted_estimates(rows: DataFrame, skip_years: Iterable[int] = DEFAULT_SKIP
         F.when(F.size("replicates") == REPLICATES, F.sqrt(REPLICATE_FACTOR * squares)).alias("standard_error"))
 
 
-def _wages_by_pattern(wages: DataFrame) -> DataFrame:
-    """Mean wage of all wage rows that an occupation pattern of the survey fits, by year and state.
+def _masks(jobs: DataFrame) -> list[str]:
+    """Which of the six digits are masked in the codes of ``jobs``, such as ``....XX``: at most 64 texts."""
+    masks = jobs.filter(F.col("code").rlike("^[0-9X]{6}$")).select(F.translate("code", "0123456789", "." * 10).alias("mask"))
+    return [r["mask"] for r in masks.distinct().collect()]
 
-    The survey masks digits with X.  A six-digit code fits 64 patterns, so the wage table, which
-    doesn't grow with the survey, is spelled out and people are matched by equality.  A last digit
-    0 marks a summary code, which a masked last digit doesn't mean.
+
+def _wage_code(is_group: bool, code: Column) -> Column:
+    return F.struct(F.lit(is_group).alias("is_group"), code.alias("code"))
+
+
+def _mean_wages(wages: DataFrame, masks: Iterable[str]) -> DataFrame:
+    """Mean wage of all wage rows that a survey code fits, by year and state: codes of occupations
+    with their digits masked in each way of ``masks``, and the two digits of major groups.
+
+    The wage table doesn't grow with the survey, so its codes are spelled out and people are matched
+    by equality.  A last digit 0 marks a summary code, which a masked last digit doesn't mean.
     """
-    spelled = (wages.groupBy("year", "state_fips", F.upper(F.regexp_replace("occ_code", "-", "")).alias("digits"))
-               .agg(F.sum("a_median").alias("total"), F.count("a_median").alias("n"))
-               .withColumn("code", F.when(F.col("digits").rlike("^[0-9]{6}$"), "").otherwise(F.col("digits"))))
-    for place in range(1, 7):
-        digit = F.substring("digits", place, 1)
-        masked = F.array(digit, F.lit("X"))
-        options = masked if place < 6 else F.when(digit == "0", F.array(digit)).otherwise(masked)
-        options = F.when(F.col("digits").rlike("^[0-9]{6}$"), options).otherwise(F.array(F.lit("")))
-        spelled = spelled.withColumn("next", F.explode(options)).withColumn("code", F.concat("code", "next"))
-    return spelled.groupBy(*WAGE_KEY).agg((F.sum("total") / F.sum("n")).alias("occupation_mean"))
+    def masked(mask: str) -> Column:
+        code = F.concat(*(F.lit("X") if m == "X" else F.substring("digits", place, 1) for place, m in enumerate(mask, 1)))
+        return F.when(F.substring("digits", 6, 1) != "0", code) if mask.endswith("X") else code
+
+    spelled = F.when(F.col("digits").rlike("^[0-9]{6}$"), F.array(*map(masked, masks))).otherwise(F.array("digits"))
+    group = F.when(F.col("occ_code").rlike("^[0-9]{2}-0000$"), F.substring("occ_code", 1, 2))
+    entries = F.concat(F.transform(spelled, lambda code: _wage_code(False, code)), F.array(_wage_code(True, group)))
+    return (wages.withColumn("digits", F.upper(F.regexp_replace("occ_code", "-", "")))
+            .select("year", "state_fips", "a_median", F.inline(entries)).filter("code IS NOT NULL")
+            .groupBy(*WAGE_KEY).agg(F.avg("a_median").alias("mean")))
 
 
 def occupation_wages_of_people(rows: DataFrame, wages: DataFrame,
@@ -103,20 +116,13 @@ def occupation_wages_of_people(rows: DataFrame, wages: DataFrame,
     """
     employed = _kept_years(rows, skip_years).filter("esr IN (1, 2)").select(
         *PERSON_KEY, "year", "st", "schl", "socp", "wagp")
-    keys = [F.col("year"), pad_code(F.col("st").cast("string"), 2).alias("state_fips"), F.upper(strip("socp")).alias("code")]
+    # Stored, as the masks in it are needed before the wages can be spelled out.
+    jobs = materialize(employed.select(*JOB_KEY).distinct().select(
+        *JOB_KEY, pad_code(F.col("st").cast("string"), 2).alias("state_fips"), F.upper(strip("socp")).alias("code")))
     paid = wages.filter("occ_code IS NOT NULL AND a_median IS NOT NULL")
-    groups = (paid.filter(F.col("occ_code").rlike("^[0-9]{2}-0000$"))
-              .groupBy("year", "state_fips", F.substring("occ_code", 1, 2).alias("major_group"))
-              .agg(F.avg("a_median").alias("group_mean")))
-    known = (employed.select(*keys).distinct()
-             .withColumn("major_group", F.regexp_extract("code", "^[0-9]{2}", 0))
-             .join(_wages_by_pattern(paid), WAGE_KEY, "left")
-             .join(groups, ["year", "state_fips", "major_group"], "left")
-             .select(*WAGE_KEY,
-                     F.when(F.col("occupation_mean").isNotNull(), "occupation")
-                     .when(F.col("group_mean").isNotNull(), "group").alias("match"),
-                     F.coalesce("occupation_mean", "group_mean").alias("occupation_wage"))
-             .filter("match IS NOT NULL"))
-    people = employed.dropDuplicates(PERSON_KEY).select("*", *keys[1:])
-    return people.join(known, WAGE_KEY, "left").select(
-        *PERSON_KEY, "year", "st", "schl", "socp", "wagp", "match", "occupation_wage")
+    sought = F.array(_wage_code(False, F.col("code")), _wage_code(True, F.regexp_extract("code", "^[0-9]{2}", 0)))
+    known = (jobs.select(*JOB_KEY, "state_fips", F.inline(sought)).join(_mean_wages(paid, _masks(jobs)), WAGE_KEY)
+             .groupBy(*JOB_KEY).agg(F.min("is_group").alias("is_group"), F.min_by("mean", "is_group").alias("occupation_wage")))
+    return employed.dropDuplicates(PERSON_KEY).join(known, JOB_KEY, "left").select(
+        *PERSON_KEY, "year", "st", "schl", "socp", "wagp",
+        F.when(F.col("is_group"), "group").when(~F.col("is_group"), "occupation").alias("match"), "occupation_wage")

@@ -42,3 +42,26 @@ def test_people_get_the_wage_of_their_code_or_group(spark):
         6: (None, None), 7: (None, None), 8: ("occupation", 15.0), 9: ("group", 50.0), 10: (None, None),
         11: (None, None), 12: (None, None)}
     assert found.count() == 12
+
+
+WAGES = "year int, state_fips string, occ_code string, a_median double"
+
+
+def test_wages_are_spelled_out_only_as_the_survey_masks_them(spark):
+    jobs = spark.createDataFrame([("111021",), ("29102X",), ("Unknown",), ("11102",), (None,)], "code string")
+    masks = residents._masks(jobs)
+    assert sorted(masks) == ["......", ".....X"]
+    wages = spark.createDataFrame([(2019, "01", "11-1021", 10.0), (2019, "01", "11-1020", 20.0), (2019, "01", "11-0000", 50.0),
+                                   (2019, "01", "1102A", 5.0)], WAGES)
+    assert {(r["is_group"], r["code"]): r["mean"] for r in residents._mean_wages(wages, masks).collect()} == {
+        (False, "111021"): 10.0, (False, "11102X"): 10.0, (False, "111020"): 20.0, (False, "110000"): 50.0, (False, "1102A"): 5.0,
+        (True, "11"): 50.0}
+
+
+def test_people_without_any_full_code_keep_their_group(spark):
+    rows = [(1, 1, 2019, 1, 16, 1, "11", 0, 1, []), (2, 1, 2019, 1, 16, 1, None, 0, 1, []), (3, 1, 2019, 1, 16, 1, "", 0, 1, []),
+            (4, 1, 2019, 1, 16, 1, " 1102a", 0, 1, [])]
+    wages = spark.createDataFrame([(2019, "01", "11-0000", 50.0), (2019, "01", "1102A", 5.0)], WAGES)
+    found = residents.occupation_wages_of_people(spark.createDataFrame(rows, PERSON), wages)
+    assert {r["serialno"]: (r["match"], r["occupation_wage"]) for r in found.collect()} == {
+        1: ("group", 50.0), 2: (None, None), 3: (None, None), 4: ("occupation", 5.0)}
