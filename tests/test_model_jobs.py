@@ -159,3 +159,12 @@ def test_grouped_split_holds_out_whole_state_years(spark, data_dir):
 def test_model_jobs_share_one_feature_table(spark, data_dir, features):
     files = set(jobs._feature_rows(spark, data_dir).inputFiles())
     assert set(jobs.assemble_feature_vectors(spark, data_dir).inputFiles()) == files
+
+
+def test_a_model_job_lists_its_input_files_once(spark, data_dir, predictions, monkeypatch):
+    listed, model_dir = [], jobs.model_dir
+    monkeypatch.setattr(jobs, "model_dir", lambda *args: listed.append(args) or model_dir(*args))
+    for job in (jobs.score_feature_table, jobs.prediction_axis_max, jobs.train_unemployment_model):
+        listed.clear()
+        job(spark, data_dir)
+        assert len(listed) == 1
