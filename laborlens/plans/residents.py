person_occupation_wages: look wages up before people are joined

Symptom: person_occupation_wages shuffled all employed people a second time to join them with a small table of wages.
Evidence: Spark learned the size of that table only after it had written the people's shuffle: 26 of 61 MB on a copy of 2,057,280 people, a fifth of them in one occupation, state and year.
Fix: The wages of the occupations that occur are stored before people are joined. Spark then sends them to all tasks if their measured size allows, and else shuffles people as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 323 -> 293 s, shuffle 0.52 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 326 -> 171 MB; at 6 GB of input CPU 1120 -> 638 s, shuffle 2.49 -> 1.26 GB, spill 0.87 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 893 -> 302 MB; with hot keys, at 1 GB of input CPU 325 -> 270 s, shuffle 0.52 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 326 -> 171 MB.

@@ -121,8 +121,10 @@ def occupation_wages_of_people(rows: DataFrame, wages: DataFrame,
         *JOB_KEY, pad_code(F.col("st").cast("string"), 2).alias("state_fips"), F.upper(strip("socp")).alias("code")))
     paid = wages.filter("occ_code IS NOT NULL AND a_median IS NOT NULL")
     sought = F.array(_wage_code(False, F.col("code")), _wage_code(True, F.regexp_extract("code", "^[0-9]{2}", 0)))
-    known = (jobs.select(*JOB_KEY, "state_fips", F.inline(sought)).join(_mean_wages(paid, _masks(jobs)), WAGE_KEY)
-             .groupBy(*JOB_KEY).agg(F.min("is_group").alias("is_group"), F.min_by("mean", "is_group").alias("occupation_wage")))
+    # Stored too, so that Spark knows the size of this table before it would shuffle people for the join.
+    found = materialize(jobs.select(*JOB_KEY, "state_fips", F.inline(sought)).join(_mean_wages(paid, _masks(jobs)), WAGE_KEY)
+                        .select(*JOB_KEY, "is_group", "mean"))
+    known = found.groupBy(*JOB_KEY).agg(F.min("is_group").alias("is_group"), F.min_by("mean", "is_group").alias("occupation_wage"))
     return employed.dropDuplicates(PERSON_KEY).join(known, JOB_KEY, "left").select(
         *PERSON_KEY, "year", "st", "schl", "socp", "wagp",
         F.when(F.col("is_group"), "group").when(~F.col("is_group"), "occupation").alias("match"), "occupation_wage")

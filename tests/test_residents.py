@@ -65,3 +65,13 @@ def test_people_without_any_full_code_keep_their_group(spark):
     found = residents.occupation_wages_of_people(spark.createDataFrame(rows, PERSON), wages)
     assert {r["serialno"]: (r["match"], r["occupation_wage"]) for r in found.collect()} == {
         1: ("group", 50.0), 2: (None, None), 3: (None, None), 4: ("occupation", 5.0)}
+
+
+def test_people_join_wages_that_were_looked_up_before(spark):
+    rows = [(1, 1, 2019, 1, 16, 1, "111021", 0, 1, []), (1, 1, 2019, 1, 16, 1, "111021", 0, 1, [])]
+    wages = spark.createDataFrame([(2019, "01", "11-1021", 10.0)], WAGES)
+    found = residents.occupation_wages_of_people(spark.createDataFrame(rows, PERSON), wages)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    # The lookup's own joins are over, so its size can decide how people are joined.
+    assert sum("Join" in line for line in plan.splitlines()) == 1
+    assert [(r["match"], r["occupation_wage"]) for r in found.collect()] == [("occupation", 10.0)]
