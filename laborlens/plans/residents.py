person_occupation_wages: build wage codes in generated code

Symptom: person_occupation_wages spent most of its CPU time on wage rows once the wage sheets were large.
Evidence: The codes of each wage row went through functions over arrays, for which Spark generates no code: 75 of 107 CPU seconds on 1,884,900 sheet rows and 2,057,280 people.
Fix: Each code is a plain column expression, NULL where it doesn't apply.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 323 -> 293 s, shuffle 0.52 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 326 -> 171 MB; at 6 GB of input CPU 1120 -> 638 s, shuffle 2.49 -> 1.26 GB, spill 0.87 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 893 -> 302 MB; with hot keys, at 1 GB of input CPU 325 -> 270 s, shuffle 0.52 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 326 -> 171 MB.

@@ -97,9 +97,10 @@ def _mean_wages(wages: DataFrame, masks: Iterable[str]) -> DataFrame:
         code = F.concat(*(F.lit("X") if m == "X" else F.substring("digits", place, 1) for place, m in enumerate(mask, 1)))
         return F.when(F.substring("digits", 6, 1) != "0", code) if mask.endswith("X") else code
 
-    spelled = F.when(F.col("digits").rlike("^[0-9]{6}$"), F.array(*map(masked, masks))).otherwise(F.array("digits"))
+    full = F.col("digits").rlike("^[0-9]{6}$")
     group = F.when(F.col("occ_code").rlike("^[0-9]{2}-0000$"), F.substring("occ_code", 1, 2))
-    entries = F.concat(F.transform(spelled, lambda code: _wage_code(False, code)), F.array(_wage_code(True, group)))
+    codes = [*(F.when(full, masked(mask)) for mask in masks), F.when(~full, F.col("digits"))]
+    entries = F.array(*(_wage_code(False, code) for code in codes), _wage_code(True, group))
     return (wages.withColumn("digits", F.upper(F.regexp_replace("occ_code", "-", "")))
             .select("year", "state_fips", "a_median", F.inline(entries)).filter("code IS NOT NULL")
             .groupBy(*WAGE_KEY).agg(F.avg("a_median").alias("mean")))
